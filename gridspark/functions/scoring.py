@@ -32,25 +32,42 @@ def ppr_weight(position: Column, settings: LeagueSettings = DEFAULT_SETTINGS) ->
 def fantasy_points(stats: Column, position: Column, settings: LeagueSettings = DEFAULT_SETTINGS) -> Column:
     """Season fantasy points of a sparse stat map under league scoring.
 
-    The weighted stats are added left to right starting from 0.0 (double
+    The weighted stats are folded left to right starting from 0.0 (double
     arithmetic, so the order is part of the result) and the total is rounded to
-    a tenth of its exact binary value, ties to even.
+    a tenth of its exact binary value, ties to even. The fold runs over a
+    literal array of (stat, weight) pairs, which keeps the expression small
+    however many stats are scored; a null weight stands for the
+    position-dependent reception weight.
     """
-    total = F.lit(0.0)
-    for key, weight in settings.stat_weights:
-        factor = ppr_weight(position, settings) if weight is None else F.lit(float(weight))
-        total = total + stat_value(stats, key) * factor
-    return round_tenth_binary(total)
+    terms = F.array(*[
+        F.struct(F.lit(key).alias("stat"), F.lit(None if weight is None else float(weight)).cast("double").alias("weight"))
+        for key, weight in settings.stat_weights
+    ])
+    per_reception = ppr_weight(position, settings)
+
+    def add(total: Column, term: Column) -> Column:
+        value = F.coalesce(F.nullif(F.try_element_at(stats, term["stat"]), F.lit("")).try_cast("double"), F.lit(0.0))
+        return total + value * F.coalesce(term["weight"], per_reception)
+
+    return round_tenth_binary(F.aggregate(terms, F.lit(0.0), add))
 
 
 def age_multiplier(position: Column, age: Column, settings: LeagueSettings = DEFAULT_SETTINGS) -> Column:
-    """Age-curve multiplier: first band whose cutoff the age is <= wins; null age or past the last band is 1.0."""
-    expr = None
+    """Age-curve multiplier: first band whose cutoff the age is <= wins; null age or past the last band is 1.0.
+
+    The bands of each position are a literal array looked up by position, and
+    the first fitting band is found with `filter`, so the expression stays small.
+    """
+    pairs = []
     for pos, bands in settings.age_curve.items():
-        for cutoff, multiplier in bands:
-            cond = (position == pos) & (age <= float(cutoff))
-            expr = F.when(cond, F.lit(float(multiplier))) if expr is None else expr.when(cond, F.lit(float(multiplier)))
-    return F.lit(1.0) if expr is None else expr.otherwise(F.lit(1.0))
+        pairs.append(F.lit(pos))
+        pairs.append(F.array(*[
+            F.struct(F.lit(float(cutoff)).alias("cutoff"), F.lit(float(mult)).alias("multiplier"))
+            for cutoff, mult in bands
+        ]))
+    curve = F.try_element_at(F.create_map(*pairs), position)
+    fitting = F.filter(curve, lambda band: age <= band["cutoff"])
+    return F.coalesce(F.try_element_at(fitting, F.lit(1))["multiplier"], F.lit(1.0))
 
 
 def price_tier(price: Column, settings: LeagueSettings = DEFAULT_SETTINGS) -> Column:

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridspark.operators import routes
-from gridspark.settings import MIN_ROUTES, ROUTE_SEASONS
-from gridspark.sources.landed import load
+from gridspark.operators import curation, identity, landing, routes, seasonal, valuation
+from gridspark.settings import CURRENT_SEASON, DEFAULT_SETTINGS, MIN_ROUTES, PROJECTION_SEASON, ROUTE_SEASONS
+from gridspark.sources import projections
+from gridspark.sources.landed import load, load_id_map, table_path
 
 
 def team_dropbacks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,3 +58,219 @@ def unmatched_snap_players(spark: SparkSession, base_dir: str) -> DataFrame:
     return routes.unmatched_snap_players(
         load(spark, base_dir, "game_snaps"), load(spark, base_dir, "player_registry"), ROUTE_SEASONS
     )
+
+
+# ------------------------------------------------------------------ curation
+
+def curate_players(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Skill players from the registry with every matching cross-platform id record."""
+    id_map = load_id_map(spark, table_path(base_dir, "platform_ids"), f"{base_dir.rstrip('/')}/platform_ids.csv")
+    return curation.curate_players(load(spark, base_dir, "player_registry"), id_map)
+
+
+def curate_weekly_stats(spark: SparkSession, base_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
+    """Skill-position weekly lines of a season with a within-week positional rank."""
+    return curation.curate_weekly_stats(load(spark, base_dir, "weekly_player_stats"), season)
+
+
+def curate_snap_counts(spark: SparkSession, base_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
+    """Skill-position snap counts of a season."""
+    return curation.curate_snap_counts(load(spark, base_dir, "game_snaps"), season)
+
+
+def curate_tracking_stats(spark: SparkSession, base_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
+    """The three tracking feeds of a season stacked, skill players only."""
+    return curation.curate_tracking_stats(
+        load(spark, base_dir, "tracking_passing"), load(spark, base_dir, "tracking_receiving"),
+        load(spark, base_dir, "tracking_rushing"), season,
+    )
+
+
+def curate_opportunity(spark: SparkSession, base_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
+    """Skill-position rows of the expected-points model output for a season."""
+    return curation.curate_opportunity(load(spark, base_dir, "opportunity_weekly"), season)
+
+
+def weekly_stats_with_platform_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated weekly lines of the current season keyed with platform ids."""
+    return curation.weekly_stats_with_platform_ids(
+        curate_weekly_stats(spark, base_dir), load(spark, base_dir, "platform_ids")
+    )
+
+
+# ------------------------------------------------------------------ landed-feed cleanup
+
+def plays_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Play-by-play with re-landed copies removed."""
+    return landing.plays_dedup(load(spark, base_dir, "plays"))
+
+
+def weekly_stats_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest landed version of each player-week stat line."""
+    return landing.latest_weekly_lines(load(spark, base_dir, "weekly_player_stats"))
+
+
+def weekly_points_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly rows unusable for keying or ranking, with the reason."""
+    return landing.weekly_quarantine(load(spark, base_dir, "weekly_player_stats"))
+
+
+def late_game_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Games whose play-by-play landed more than a week after the game date."""
+    return landing.late_game_arrivals(load(spark, base_dir, "plays"))
+
+
+# ------------------------------------------------------------------ season summaries
+
+def season_fantasy_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seasonal.season_fantasy_totals(load(spark, base_dir, "weekly_player_stats"))
+
+
+def weekly_top_scorers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seasonal.weekly_top_scorers(load(spark, base_dir, "weekly_player_stats"))
+
+
+def target_share_season(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seasonal.target_share_season(load(spark, base_dir, "weekly_player_stats"))
+
+
+def snap_share_season(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seasonal.snap_share_season(load(spark, base_dir, "game_snaps"))
+
+
+def dropback_rate_by_team(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seasonal.dropback_rate_by_team(load(spark, base_dir, "plays"))
+
+
+def venue_dropback_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seasonal.venue_dropback_rate(load(spark, base_dir, "plays"))
+
+
+def tracking_receiving_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seasonal.tracking_receiving_reconcile(load(spark, base_dir, "tracking_receiving"))
+
+
+def opportunity_over_expected_season(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seasonal.opportunity_over_expected_season(load(spark, base_dir, "opportunity_weekly"))
+
+
+def approx_distinct_players_per_team(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seasonal.approx_distinct_players_per_team(load(spark, base_dir, "game_snaps"))
+
+
+def approx_route_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seasonal.approx_route_quantiles(route_efficiency(spark, base_dir))
+
+
+def approx_weekly_points_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seasonal.approx_weekly_points_quantiles(load(spark, base_dir, "weekly_player_stats"))
+
+
+def route_efficiency_position_percentile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seasonal.route_efficiency_position_percentile(route_efficiency(spark, base_dir))
+
+
+# ------------------------------------------------------------------ identity
+
+def name_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.name_keys(load(spark, base_dir, "player_registry"))
+
+
+def name_match_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.name_match_lookup(load(spark, base_dir, "player_registry"))
+
+
+def registry_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.registry_name_collisions(load(spark, base_dir, "player_registry"))
+
+
+def duplicate_pfr_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.duplicate_pfr_ids(load(spark, base_dir, "player_registry"))
+
+
+def platform_id_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.platform_id_fanout(load(spark, base_dir, "platform_ids"))
+
+
+def player_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.player_identity_clusters(
+        load(spark, base_dir, "player_registry"), load(spark, base_dir, "platform_ids"),
+        load(spark, base_dir, "fantasy_directory"),
+    )
+
+
+# ------------------------------------------------------------------ valuation
+
+def ingest_projections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One stat map per player and season from the landed projection documents."""
+    return projections.ingest_projections(load(spark, base_dir, "season_projections"))
+
+
+def projection_table(spark: SparkSession, base_dir: str, season: int = PROJECTION_SEASON) -> DataFrame:
+    return valuation.projection_table(
+        ingest_projections(spark, base_dir), load(spark, base_dir, "fantasy_directory"), season
+    )
+
+
+def _resolved(spark: SparkSession, base_dir: str, season: int, with_branch: bool = False) -> DataFrame:
+    """Projected players with resolved ids: one row per player, read by several actions, so persisted."""
+    return identity.resolve_ids(
+        projection_table(spark, base_dir, season), load(spark, base_dir, "player_registry"),
+        DEFAULT_SETTINGS.overrides, with_branch=with_branch,
+    ).persist()
+
+
+def resolved_projection_ids(spark: SparkSession, base_dir: str, season: int = PROJECTION_SEASON) -> DataFrame:
+    return _resolved(spark, base_dir, season)
+
+
+def id_resolution_breakdown(spark: SparkSession, base_dir: str, season: int = PROJECTION_SEASON) -> DataFrame:
+    return identity.id_resolution_breakdown(_resolved(spark, base_dir, season, with_branch=True))
+
+
+def replacement_levels(spark: SparkSession, base_dir: str, season: int = PROJECTION_SEASON) -> DataFrame:
+    return valuation.replacement_levels(valuation.with_dyn_val(_resolved(spark, base_dir, season)))
+
+
+def _ranked(spark: SparkSession, base_dir: str, season: int) -> DataFrame:
+    return valuation.value_over_replacement(_resolved(spark, base_dir, season))
+
+
+def value_over_replacement(spark: SparkSession, base_dir: str, season: int = PROJECTION_SEASON) -> DataFrame:
+    return _ranked(spark, base_dir, season).drop("pos_rank")
+
+
+def _priced(spark: SparkSession, base_dir: str, season: int) -> DataFrame:
+    return valuation.auction_pricing(_ranked(spark, base_dir, season))
+
+
+def auction_pricing(spark: SparkSession, base_dir: str, season: int = PROJECTION_SEASON) -> DataFrame:
+    return valuation.auction_pricing_view(_priced(spark, base_dir, season))
+
+
+def auction_values(spark: SparkSession, base_dir: str, season: int = PROJECTION_SEASON, run_instant=None) -> DataFrame:
+    return valuation.auction_values(_priced(spark, base_dir, season), season, run_instant)
+
+
+def auction_tier_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return valuation.auction_tier_summary(auction_values(spark, base_dir))
+
+
+def position_budget_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return valuation.position_budget_share(_priced(spark, base_dir, PROJECTION_SEASON))
+
+
+def age_adjustment_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return valuation.age_adjustment_impact(valuation.with_dyn_val(_resolved(spark, base_dir, PROJECTION_SEASON)))
+
+
+def unmatched_projections(spark: SparkSession, base_dir: str, season: int = PROJECTION_SEASON) -> DataFrame:
+    return valuation.unmatched_projections(
+        ingest_projections(spark, base_dir), load(spark, base_dir, "fantasy_directory"), season
+    )
+
+
+def projection_accuracy(spark: SparkSession, base_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
+    return valuation.projection_accuracy(
+        _resolved(spark, base_dir, season), load(spark, base_dir, "weekly_player_stats"), season
+    )
