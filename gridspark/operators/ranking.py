@@ -103,10 +103,12 @@ def global_row_number(
 
     Two small actions run while planning: a row count and a sample of at most
     ~20 keys per bucket, from which up to `max_buckets - 1` boundaries are
-    taken. Callers should persist an expensive input. The numbering itself is
-    one shuffle of the rows into balanced buckets.
+    taken. The input is read by both actions and by the numbering, so it is
+    persisted (memory, then disk). The numbering itself is one shuffle of the
+    rows into balanced buckets.
     """
     key = _sort_key(order)
+    df = df.persist()
     n = df.count()
     buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
     bounds: list[tuple] = []

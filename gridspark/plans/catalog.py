@@ -137,6 +137,16 @@ def read_table(spark: SparkSession, namespace: str, table: str) -> DataFrame | N
     """The whole published table, or None when it does not exist."""
     if not table_exists(spark, namespace, table):
         return None
+    return fresh_table(spark, namespace, table)
+
+
+def fresh_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
+    """The table as the catalog holds it now.
+
+    Another session (a streaming query's, for instance) may have swapped the
+    table's version; the session's cached relation is refreshed first.
+    """
+    spark.catalog.refreshTable(f"{namespace}.{table}")
     return spark.table(qualified(namespace, table))
 
 

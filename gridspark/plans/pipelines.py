@@ -63,7 +63,7 @@ def route_refresh(
 ) -> DataFrame:
     """Replace the route table (an empty or missing season list means the default seasons) and set its caveat."""
     catalog.publish(route_table(spark, base_dir, seasons, min_routes), namespace, ROUTE_TABLE, ROUTE_TABLE_COMMENT)
-    return spark.table(catalog.qualified(namespace, ROUTE_TABLE))
+    return catalog.fresh_table(spark, namespace, ROUTE_TABLE)
 
 
 def default_refresh(spark: SparkSession, base_dir: str, namespace: str, seasons: Iterable[int] | None = None) -> DataFrame:
@@ -78,7 +78,7 @@ def auction_refresh(
 ) -> DataFrame:
     """Publish the auction board of a projection season in the valuation namespace."""
     catalog.publish(jobs.auction_values(spark, base_dir, season, run_instant), namespace, AUCTION_TABLE)
-    return spark.table(catalog.qualified(namespace, AUCTION_TABLE))
+    return catalog.fresh_table(spark, namespace, AUCTION_TABLE)
 
 
 def incremental_route_refresh(
@@ -99,7 +99,7 @@ def incremental_route_refresh(
     else:
         merged = current.where(~F.col("season").isin(wanted)).unionByName(fresh)
     catalog.publish(merged, namespace, ROUTE_TABLE, ROUTE_TABLE_COMMENT)
-    return spark.table(catalog.qualified(namespace, ROUTE_TABLE))
+    return catalog.fresh_table(spark, namespace, ROUTE_TABLE)
 
 
 def merge_snap_batch(batch: DataFrame, namespace: str, table: str = "snap_counts_curated", batch_id: int | None = None) -> bool:

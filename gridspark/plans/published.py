@@ -75,7 +75,7 @@ def snap_counts_dedup_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     for batch_id, batch in enumerate(batches):
         pipelines.merge_snap_batch(batch, ns, batch_id=batch_id)
     pipelines.merge_snap_batch(batches[-1], ns)
-    return spark.table(catalog.qualified(ns, "snap_counts_curated"))
+    return catalog.fresh_table(spark, ns, "snap_counts_curated")
 
 
 def weekly_stats_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,4 +89,4 @@ def weekly_stats_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     for batch_id, batch in enumerate(batches):
         pipelines.merge_weekly_batch(batch, ns, batch_id=batch_id)
     pipelines.merge_weekly_batch(batches[-1], ns, batch_id=len(batches) - 1)
-    return spark.table(catalog.qualified(ns, "weekly_stats_latest"))
+    return catalog.fresh_table(spark, ns, "weekly_stats_latest")

@@ -74,7 +74,7 @@ def run_to_table(
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-        return spark.table(catalog.qualified(namespace, table))
+        return catalog.fresh_table(spark, namespace, table)
     return writer.trigger(processingTime="1 minute").start()
 
 
