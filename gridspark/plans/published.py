@@ -90,3 +90,9 @@ def weekly_stats_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
         pipelines.merge_weekly_batch(batch, ns, batch_id=batch_id)
     pipelines.merge_weekly_batch(batches[-1], ns, batch_id=len(batches) - 1)
     return catalog.fresh_table(spark, ns, "weekly_stats_latest")
+
+
+def auction_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the auction board of the projection season into a new valuation namespace and read it back."""
+    ns = catalog.fresh_namespace(spark, f"{NAMESPACE_PREFIX}_valuation")
+    return pipelines.auction_refresh(spark, base_dir, ns)
