@@ -1,7 +1,7 @@
 """Route efficiency: yards and targets per estimated route run.
 
 Routes run are not in the free feeds, so they are estimated per game as the
-player's offensive snap share times his team's dropbacks, and summed to the
+player's offensive snap share times the team's dropbacks, and summed to the
 season. The estimate overstates routes for blocking-heavy tight ends and backs
 (they are on the field without running a route), so the ratios are a proxy
 for relative comparison within a position, not charted routes.
@@ -77,6 +77,15 @@ GROUP BY pfr_id
 """
 
 
+def _crosswalk_ids(registry: DataFrame) -> DataFrame:
+    """The crosswalk's two id columns only (the route estimate does not need the name)."""
+    return (
+        registry.where(F.col("gsis_id").isNotNull() & F.col("pfr_id").isNotNull())
+        .groupBy(F.col("pfr_id").alias("pfr_player_id"))
+        .agg(F.min("gsis_id").alias("gsis_id"))
+    )
+
+
 def _skill_route_snaps(snaps: DataFrame, seasons: Iterable[int] | None) -> DataFrame:
     return in_seasons(snaps, seasons).where(F.col("position").isin(list(ROUTE_POSITIONS)))
 
@@ -96,7 +105,7 @@ def estimated_routes(
     rounded half to even to a whole number (0 when every share is null).
     """
     drops = team_dropbacks(plays, seasons).drop("game_id")
-    crosswalk = pfr_gsis_crosswalk(registry).select(F.col("pfr_id").alias("pfr_player_id"), "gsis_id")
+    crosswalk = _crosswalk_ids(registry)
     pairs = (
         _skill_route_snaps(snaps, seasons)
         .select("season", "week", "team", "game_id", "pfr_player_id", "player", "position", "offense_pct")
@@ -229,7 +238,7 @@ def unmatched_snap_players(
     snaps: DataFrame, registry: DataFrame, seasons: Iterable[int] | None = ROUTE_SEASONS
 ) -> DataFrame:
     """Skill snap rows dropped by the route estimate because their pfr id has no crosswalk entry."""
-    crosswalk = pfr_gsis_crosswalk(registry).select(F.col("pfr_id").alias("pfr_player_id"))
+    crosswalk = _crosswalk_ids(registry).select("pfr_player_id")
     return (
         _skill_route_snaps(snaps, seasons)
         .join(crosswalk, "pfr_player_id", "left_anti")

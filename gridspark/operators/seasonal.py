@@ -78,7 +78,7 @@ WHERE rank <= 12
 
 
 def target_share_season(weekly: DataFrame) -> DataFrame:
-    """Each player's share of his team's regular-season targets, per season and team played for."""
+    """Each player's share of the team's regular-season targets, per season and team played for."""
     latest = latest_weekly_lines(weekly).where(F.col("season_type") == "REG")
     per_player = latest.groupBy("season", F.col("recent_team").alias("team"), "player_id").agg(
         F.coalesce(F.sum("targets"), F.lit(0)).cast("long").alias("targets")

@@ -35,6 +35,7 @@ def _python_key(name: str) -> str:
 
 
 def test_name_key_examples(spark):
+    # Player names here and below are made up for the test.
     names = ["A.J. O'Neil-Smith Jr.", "Cy Lee III", "Cy Lee IV", "Bo Sroka", "\tÉmile  D’Arcy ", None]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r.k for r in df.select(name_key(F.col("n")).alias("k")).collect()]
@@ -55,6 +56,7 @@ def test_display_name_skips_null_parts(spark):
 
 
 def test_four_resolution_branches(spark):
+    # Made-up players; "Orrin Vandermeer" is the name the default override map carries.
     projected = spark.createDataFrame([
         ("1", "OWN", "Any Name", "WR"),
         ("2", None, "Cy Lee Jr.", "WR"),

@@ -29,6 +29,7 @@ def test_matches_reference_sql(spark, data_dir, name, sql, folder):
     assert_same_rows(getattr(jobs, name)(spark, base), base, sql)
 
 
+# The built rows below (teams, games, players) are made up for the tests.
 PLAY_SCHEMA = "season int, week int, game_id string, posteam string, pass_attempt int, sack int"
 SNAP_SCHEMA = ("season int, week int, game_id string, team string, pfr_player_id string, player string, "
                "position string, offense_pct double")
