@@ -218,3 +218,14 @@ def test_no_projection_gives_empty_board(spark, sf001):
     board = jobs.auction_values(spark, sf001, season=1999)
     assert board.count() == 0
     assert board.columns == valuation.AUCTION_COLUMNS
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_round_trips_every_landed_document(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    got = {(r.sleeper_id, r.season): r.stats for r in jobs.ingest_projections(spark, base).collect()}
+    expected = {}
+    for r in load(spark, base, "season_projections").collect():
+        doc = json.loads(r.stats_json, parse_float=str, parse_int=str)
+        expected[(r.sleeper_id, r.season)] = {k: (None if v is None else str(v)) for k, v in doc.items()}
+    assert got == expected
