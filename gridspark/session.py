@@ -6,7 +6,9 @@ functions take whatever session the caller has and only read its settings.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around: adaptive execution (partition
 # coalescing, skew-join splitting, runtime broadcast), UTC timestamps and ANSI
@@ -34,22 +36,44 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (`spark.checkpoint.dir`).
+    """The folder that the driver and all executors share for intermediate files (`spark.checkpoint.dir`).
 
-    Falls back to a folder under the session's warehouse, which is shared
-    storage by definition, when no checkpoint folder is configured.
+    Where it is unset, a local session uses a folder under its warehouse; on a
+    cluster that folder may be local to one machine, so the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_checkpoints"
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make `DataFrame.checkpoint()` usable, pointing it at `checkpoint_root` when unset."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return spark.sparkContext.getCheckpointDir()
+class Staging:
+    """Intermediate tables of one run, written to the shared folder and read back.
+
+    Writing cuts the lineage: later steps start from the files, which outlive
+    lost executors. Each instance has a folder of its own and drops only
+    tables that it wrote.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = f"{checkpoint_root(spark)}/staging-{uuid.uuid4().hex}"
+        self._written: dict[int, str] = {}
+        self._count = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{self._count}"
+        self._count += 1
+        df.write.parquet(path)
+        back = self.spark.read.schema(df.schema).parquet(path)
+        self._written[id(back)] = path
+        return back
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that `write` returned and nothing needs any more."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for table in tables:
+            path = hadoop(self._written.pop(id(table)))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
