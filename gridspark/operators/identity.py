@@ -9,11 +9,11 @@ known ids into connected identity clusters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.functions.names import name_key
-from gridspark.session import ensure_checkpoint_dir
+from gridspark.operators.components import connected_components
 from gridspark.settings import SYNTHETIC_ID_OVERRIDES
 
 ID_BRANCHES = ("own", "name_match", "override", "synthetic")
@@ -206,45 +206,11 @@ def identity_links(registry: DataFrame, id_map: DataFrame, directory: DataFrame)
     return nodes.distinct(), edges.distinct()
 
 
-def connected_components(
-    spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 200, checkpoint_every: int = 3
-) -> DataFrame:
-    """Label every node with the smallest node of its component.
-
-    Alternates min-label propagation along edges with pointer jumping
-    (label := label of label), which shortens long chains geometrically. Each
-    round is a few aggregations and joins whose result is persisted; every
-    `checkpoint_every` rounds it is checkpointed to the session's checkpoint
-    folder so lineage stays short and a lost executor never replays more than
-    a few rounds. One count of changed labels per round decides whether
-    another round is needed.
-    """
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        # Propagate: each node takes the smallest label among itself and its neighbours.
-        via_edges = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        proposed = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
-        # Jump: a node adopts its label's label.
-        hop = proposed.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = proposed.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
-        )
-        jumped = jumped.checkpoint() if round_no % checkpoint_every == 0 else jumped.persist()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-
-
 def player_identity_clusters(registry: DataFrame, id_map: DataFrame, directory: DataFrame) -> DataFrame:
     """Every typed id with its cluster (smallest typed id of its component) and cluster size."""
     nodes, edges = identity_links(registry, id_map, directory)
-    labels = connected_components(registry.sparkSession, nodes, edges)
+    linked = connected_components(edges).withColumnRenamed("node", "linked")
+    labels = nodes.join(linked, nodes["node"] == linked["linked"], "left").select("node", F.coalesce("label", "node").alias("label"))
     sizes = labels.groupBy(F.col("label").alias("cluster_id")).agg(F.count(F.lit(1)).alias("cluster_size"))
     parts = F.split(F.col("node"), ":", 2)
     return labels.join(sizes, labels["label"] == sizes["cluster_id"]).select(
