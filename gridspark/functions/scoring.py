@@ -13,12 +13,6 @@ from gridspark.functions.rounding import round_tenth_binary
 from gridspark.settings import DEFAULT_SETTINGS, LeagueSettings
 
 
-def stat_value(stats: Column, key: str) -> Column:
-    """A projected stat as a number: 0 when missing, null, empty or not numeric."""
-    raw = F.try_element_at(stats, F.lit(key))
-    return F.coalesce(F.nullif(raw, F.lit("")).try_cast("double"), F.lit(0.0))
-
-
 def ppr_weight(position: Column, settings: LeagueSettings = DEFAULT_SETTINGS) -> Column:
     """Points per reception for the position (the default for any other position)."""
     expr = None

@@ -19,8 +19,12 @@ WEEKLY_KEY = ["season", "week", "player_id"]
 
 
 def plays_dedup(plays: DataFrame) -> DataFrame:
-    """One row per game and play; rows sharing the key are identical copies."""
-    return plays.dropDuplicates(PLAY_KEY)
+    """One row per game and play; rows sharing the key are identical copies.
+
+    Copies are rare, so rows go to their game's partition first and are sorted
+    once there, instead of before and after the shuffle.
+    """
+    return plays.repartition("game_id").dropDuplicates(PLAY_KEY)
 
 
 PLAYS_DEDUP_SQL = """

@@ -10,8 +10,8 @@ helpers here rank without that:
   per-group window sees one row per distinct value, not one per input row.
 * `global_row_number` numbers a whole table 1..n in a total order by cutting
   the key space into balanced buckets at sampled boundaries, numbering rows
-  within each bucket and adding the bucket's offset (a running sum over at
-  most `max_buckets` bucket counts).
+  within each bucket and adding the bucket's offset (a running sum over the
+  bucket counts).
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridspark.session import Staging
+
 _VALUE = "__rank_value"
 _COUNT = "__rank_count"
 _BUCKET = "__rank_bucket"
@@ -88,7 +90,6 @@ def global_row_number(
     group_col: str | None = None,
     group_rank_col: str | None = None,
     rows_per_bucket: int = 50_000,
-    max_buckets: int = 256,
 ) -> DataFrame:
     """Number all rows 1..n by `order` (pairs of column name and ascending flag).
 
@@ -98,19 +99,18 @@ def global_row_number(
 
     With `group_col`, `group_rank_col` also numbers rows 1..m within each value
     of `group_col` in the same order, in the same pass. The group column must
-    have few distinct values (positions, say): its per-bucket counts are
-    broadcast.
+    have few distinct values (positions, say), as it is counted per bucket.
 
     Two small actions run while planning: a row count and a sample of at most
-    ~20 keys per bucket, from which up to `max_buckets - 1` boundaries are
+    ~20 keys per bucket, from which the boundaries are
     taken. The input is read by both actions and by the numbering, so it is
-    persisted (memory, then disk). The numbering itself is one shuffle of the
-    rows into balanced buckets.
+    written to the shared folder once. The numbering itself is one shuffle of
+    the rows into balanced buckets, whose number grows with the rows.
     """
     key = _sort_key(order)
-    df = df.persist()
+    df = Staging(df.sparkSession).write(df)
     n = df.count()
-    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
+    buckets = max(1, math.ceil(n / rows_per_bucket))
     bounds: list[tuple] = []
     if buckets > 1:
         fraction = min(1.0, 20.0 * buckets / n)
@@ -127,14 +127,12 @@ def global_row_number(
     bucket_sizes = sizes.groupBy(_BUCKET).agg(F.sum(_COUNT).alias(_COUNT))
     all_before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = bucket_sizes.select(_BUCKET, F.coalesce(F.sum(_COUNT).over(all_before), F.lit(0)).alias(_OFFSET))
-    # One row per bucket (at most max_buckets): a bounded broadcast.
-    out = bucketed.join(F.broadcast(offsets), _BUCKET).withColumn(
+    out = bucketed.join(offsets, _BUCKET).withColumn(
         rank_col, (F.col(_OFFSET) + F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*sort_cols))).cast("long")
     )
     if group_col:
-        # One row per bucket and group value: bounded by max_buckets x the few group values.
         within = Window.partitionBy(_BUCKET, group_col).orderBy(*sort_cols)
-        out = out.join(F.broadcast(group_offsets), [_BUCKET, group_col]).withColumn(
+        out = out.join(group_offsets, [_BUCKET, group_col]).withColumn(
             group_rank_col, (F.col("__group_offset") + F.row_number().over(within)).cast("int")
         ).drop("__group_offset")
     return out.drop(_BUCKET, _OFFSET)

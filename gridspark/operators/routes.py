@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions.rounding import safe_ratio
@@ -218,13 +218,25 @@ ROUTE_EFFICIENCY_SQL = _route_efficiency_sql(MIN_ROUTES)
 
 def traded_player_route_rows(route_rows: DataFrame) -> DataFrame:
     """Route rows of players listed under two or more teams in one season."""
-    multi_team = (
-        route_rows.groupBy("season", "gsis_id")
-        .agg(F.count_distinct("team").alias("teams"))
-        .where(F.col("teams") >= 2)
-        .select("season", "gsis_id")
+    # A player's season is a handful of rows, so a window over it reads the route rows once.
+    season = Window.partitionBy("season", "gsis_id")
+    marked = route_rows.select("*", (F.min("team").over(season) < F.max("team").over(season)).alias("__traded"))
+    return marked.where("__traded").drop("__traded")
+
+
+def season_summary(route_rows: DataFrame) -> DataFrame:
+    """Per season and position: players, their routes, and their production counted once per player.
+
+    Route rows repeat a player's whole-season targets and yards for each team
+    and spelling of the name, so rows are brought to one per player first.
+    """
+    players = route_rows.groupBy("season", "position", "gsis_id").agg(
+        F.sum("routes_est").alias("routes_est"), F.max("targets").alias("targets"), F.max("receiving_yards").alias("receiving_yards")
+    )
+    return players.groupBy("season", "position").agg(
+        F.count(F.lit(1)).alias("players"), F.sum("routes_est").cast("double").alias("routes_est"),
+        F.sum("targets").cast("long").alias("targets"), F.sum("receiving_yards").cast("long").alias("receiving_yards"),
     )
-    return route_rows.join(multi_team, ["season", "gsis_id"], "left_semi")
 
 
 TRADED_PLAYER_ROUTE_ROWS_SQL = f"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.operators.landing import latest_weekly_lines, plays_dedup, snaps_dedup
+from gridspark.operators.landing import WEEKLY_KEY, latest_weekly_lines, snaps_dedup
 from gridspark.operators.ranking import competition_rank_desc, is_valid_number
 from gridspark.operators.routes import is_dropback
 from gridspark.settings import SKILL_POSITIONS
@@ -27,7 +27,9 @@ def _valid_points() -> F.Column:
 
 def season_fantasy_totals(weekly: DataFrame) -> DataFrame:
     """Regular-season games, total and average PPR points per player and season (latest lines)."""
-    latest = latest_weekly_lines(weekly, cluster_by=["season", "player_id"]).where(F.col("season_type") == "REG")
+    latest = latest_weekly_lines(
+        weekly.select(*WEEKLY_KEY, "ingested_at", "season_type", "fantasy_points_ppr"), cluster_by=["season", "player_id"]
+    ).where(F.col("season_type") == "REG")
     pts = _valid_points()
     return latest.groupBy("season", "player_id").agg(
         F.count(F.lit(1)).alias("games"),
@@ -54,7 +56,8 @@ def weekly_top_scorers(weekly: DataFrame, k: int = 12) -> DataFrame:
     `rank() <= k` plans as a window group limit that trims every map partition
     to its top k per group (ties kept) before the shuffle.
     """
-    latest = latest_weekly_lines(weekly).where(F.col("position").isin(list(SKILL_POSITIONS)))
+    lines = weekly.select(*WEEKLY_KEY, "ingested_at", "position", "fantasy_points_ppr")
+    latest = latest_weekly_lines(lines).where(F.col("position").isin(list(SKILL_POSITIONS)))
     scored = latest.where(is_valid_number(F.col("fantasy_points_ppr")))
     w = Window.partitionBy("season", "week", "position").orderBy(F.col("fantasy_points_ppr").desc())
     return (
@@ -79,7 +82,8 @@ WHERE rank <= 12
 
 def target_share_season(weekly: DataFrame) -> DataFrame:
     """Each player's share of the team's regular-season targets, per season and team played for."""
-    latest = latest_weekly_lines(weekly).where(F.col("season_type") == "REG")
+    lines = weekly.select(*WEEKLY_KEY, "ingested_at", "season_type", "recent_team", "targets")
+    latest = latest_weekly_lines(lines).where(F.col("season_type") == "REG")
     per_player = latest.groupBy("season", F.col("recent_team").alias("team"), "player_id").agg(
         F.coalesce(F.sum("targets"), F.lit(0)).cast("long").alias("targets")
     )
@@ -132,7 +136,8 @@ def _is_scrimmage() -> F.Column:
 
 def dropback_rate_by_team(plays: DataFrame) -> DataFrame:
     """Dropbacks as a share of scrimmage plays per team and season (deduplicated plays)."""
-    unique = plays_dedup(plays.where(F.col("posteam").isNotNull()))
+    used = plays.where(F.col("posteam").isNotNull()).select("game_id", "play_id", "season", "posteam", "play_type", "pass_attempt", "sack")
+    unique = used.distinct()  # copies are alike in every column
     return (
         unique.groupBy("season", F.col("posteam").alias("team"))
         .agg(F.count_if(_is_scrimmage()).alias("scrimmage"), F.count_if(is_dropback()).alias("dropbacks"))

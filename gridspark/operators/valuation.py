@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gridspark.functions.names import display_name
 from gridspark.functions.rounding import round_half_even
 from gridspark.functions.scoring import age_multiplier, fantasy_points, ppr_weight, price_tier
-from gridspark.operators.landing import latest_weekly_lines
+from gridspark.operators.landing import WEEKLY_KEY, latest_weekly_lines
 from gridspark.operators.ranking import global_row_number
 from gridspark.settings import DEFAULT_SETTINGS, LeagueSettings
 
@@ -224,7 +224,8 @@ def projection_accuracy(
     position. Lines are summed per player id first, so the join carries one row
     per player instead of one per week.
     """
-    lines = latest_weekly_lines(weekly.where(F.col("season") == season)).where(F.col("season_type") == "REG")
+    read = weekly.select(*WEEKLY_KEY, "ingested_at", "season_type", "fantasy_points", "receptions")
+    lines = latest_weekly_lines(read.where(F.col("season") == season)).where(F.col("season_type") == "REG")
     per_player = lines.groupBy(F.col("player_id").alias("__pid")).agg(
         F.sum("fantasy_points").alias("__fp"), F.sum("receptions").alias("__rec")
     )

@@ -99,10 +99,12 @@ def publish(
     comment: str | None = None,
     batch_id: int | None = None,
 ) -> str:
-    """Replace `namespace.table` with the rows of `df`, atomically for readers.
+    """Replace `namespace.table` with the rows of `df`, atomically for readers while its columns stay the same.
 
-    Writes a new version folder, then swaps the table's location. The comment,
-    when given, is set after every replace. Returns the version folder.
+    Writes a new version folder, then swaps the table's location. Where the
+    columns changed, the table is registered anew: for that moment readers find
+    none, and a run stopped right there has to be repeated. The comment, when
+    given, is set after every replace. Returns the version folder.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)

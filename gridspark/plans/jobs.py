@@ -2,15 +2,17 @@
 
 Each job takes a session and the folder holding the landed Parquet tables
 (`<folder>/<table>.parquet`), wires the scans to an operator with the
-pipeline's default parameters and returns the lazy result. Nothing runs until
-the caller acts on the DataFrame.
+pipeline's default parameters and returns the result. Most are lazy; jobs that
+resolve ids, rank or cluster run their first steps when they are called.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridspark.operators import curation, identity, landing, routes, seasonal, valuation
+from gridspark.session import Staging
 from gridspark.settings import CURRENT_SEASON, DEFAULT_SETTINGS, MIN_ROUTES, PROJECTION_SEASON, ROUTE_SEASONS
 from gridspark.sources import projections
 from gridspark.sources.landed import load, load_id_map, table_path
@@ -167,7 +169,12 @@ def approx_weekly_points_quantiles(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def route_efficiency_position_percentile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return seasonal.route_efficiency_position_percentile(route_efficiency(spark, base_dir))
+    return seasonal.route_efficiency_position_percentile(Staging(spark).write(route_efficiency(spark, base_dir)))
+
+
+def route_efficiency_season_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Players, routes and whole-season production behind the route table, per season and position."""
+    return routes.season_summary(route_efficiency(spark, base_dir))
 
 
 # ------------------------------------------------------------------ identity
@@ -206,6 +213,12 @@ def ingest_projections(spark: SparkSession, base_dir: str) -> DataFrame:
     return projections.ingest_projections(load(spark, base_dir, "season_projections"))
 
 
+def projection_document_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed projection documents that are not JSON objects, one row per player and season."""
+    landed = load(spark, base_dir, "season_projections")
+    return projections.projection_quarantine(landed.dropDuplicates(projections.PROJECTION_KEY)).drop("reason")
+
+
 def projection_table(spark: SparkSession, base_dir: str, season: int = PROJECTION_SEASON) -> DataFrame:
     return valuation.projection_table(
         ingest_projections(spark, base_dir), load(spark, base_dir, "fantasy_directory"), season
@@ -213,17 +226,24 @@ def projection_table(spark: SparkSession, base_dir: str, season: int = PROJECTIO
 
 
 def _resolved(spark: SparkSession, base_dir: str, season: int, with_branch: bool = False) -> DataFrame:
-    """Projected players with resolved ids: one row per player, read by several actions, so persisted."""
-    return identity.resolve_ids(
+    """Projected players with resolved ids. Several actions read them, so they are written once per call."""
+    return Staging(spark).write(identity.resolve_ids(
         projection_table(spark, base_dir, season), load(spark, base_dir, "player_registry"),
         DEFAULT_SETTINGS.overrides, with_branch=with_branch,
-    ).persist()
+    ))
 
 
 def resolved_projection_ids(spark: SparkSession, base_dir: str, season: int = PROJECTION_SEASON) -> DataFrame:
     return _resolved(spark, base_dir, season)
 
 
+def projection_table_2025(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The projection table behind the accuracy check, with each player's resolved id and how it was found."""
+    table = projection_table(spark, base_dir, CURRENT_SEASON)
+    resolved = _resolved(spark, base_dir, CURRENT_SEASON, with_branch=True)
+    return table.join(resolved.select("sleeper_id", F.col("gsis_id").alias("resolved_id"), F.col("id_branch").alias("branch")), "sleeper_id")
+
+
 def id_resolution_breakdown(spark: SparkSession, base_dir: str, season: int = PROJECTION_SEASON) -> DataFrame:
     return identity.id_resolution_breakdown(_resolved(spark, base_dir, season, with_branch=True))
 

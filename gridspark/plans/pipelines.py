@@ -86,12 +86,16 @@ def incremental_route_refresh(
 ) -> DataFrame:
     """Recompute the given seasons of the published route table; other seasons keep their rows.
 
+    Without seasons the table stays as it is; where there is none yet, every season is built.
+
     Only the refreshed seasons are read from the landed feeds (the season
     filter reaches every scan). The published table is small next to its
     inputs, so the kept seasons are carried into the new version and the
     swap stays atomic; the table comment is set again after the swap.
     """
     wanted = sorted(set(seasons))
+    if not wanted and catalog.table_exists(spark, namespace, ROUTE_TABLE):
+        return catalog.fresh_table(spark, namespace, ROUTE_TABLE)
     fresh = route_table(spark, base_dir, wanted, min_routes)
     current = catalog.read_table(spark, namespace, ROUTE_TABLE)
     if current is None:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.plans import catalog, pipelines
-from gridspark.settings import ROUTE_SEASONS
+from gridspark.plans import catalog, jobs, pipelines
+from gridspark.settings import ROUTE_SEASONS, ROUTE_TABLE_COMMENT
 from gridspark.sources.landed import load
 
 NAMESPACE_PREFIX = "gridspark"
@@ -92,6 +92,48 @@ def weekly_stats_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.fresh_table(spark, ns, "weekly_stats_latest")
 
 
+def _published(df: DataFrame, table: str, comment: str | None = None) -> DataFrame:
+    """Replace `table` in a new namespace with `df` and return what the catalog then holds."""
+    ns = catalog.fresh_namespace(df.sparkSession, NAMESPACE_PREFIX)
+    catalog.publish(df, ns, table, comment)
+    return catalog.fresh_table(df.sparkSession, ns, table)
+
+
+def curate_players(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the skill players with their platform ids."""
+    return _published(jobs.curate_players(spark, base_dir), "players")
+
+
+def curate_weekly_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the current season's weekly lines with their positional rank."""
+    return _published(jobs.curate_weekly_stats(spark, base_dir), "player_stats")
+
+
+def curate_snap_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the current season's snap counts."""
+    return _published(jobs.curate_snap_counts(spark, base_dir), "snap_counts")
+
+
+def curate_tracking_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the current season's tracking feeds as one table."""
+    return _published(jobs.curate_tracking_stats(spark, base_dir), "nextgen_stats")
+
+
+def curate_opportunity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the current season's expected-points rows."""
+    return _published(jobs.curate_opportunity(spark, base_dir), "ff_opportunity")
+
+
+def route_efficiency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the route table with its caveat."""
+    return _published(jobs.route_efficiency(spark, base_dir), pipelines.ROUTE_TABLE, ROUTE_TABLE_COMMENT)
+
+
+def auction_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the auction board."""
+    return _published(jobs.auction_values(spark, base_dir), pipelines.AUCTION_TABLE)
+
+
 def auction_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the auction board of the projection season into a new valuation namespace and read it back."""
     ns = catalog.fresh_namespace(spark, f"{NAMESPACE_PREFIX}_valuation")

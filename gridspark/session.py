@@ -41,7 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     Where it is unset, a local session uses a folder under its warehouse; on a
     cluster that folder may be local to one machine, so the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and (own := spark.sparkContext.getCheckpointDir()):
+        root = own.rstrip("/").rpartition("/")[0]  # Spark adds a folder for each application; streams outlive theirs
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")

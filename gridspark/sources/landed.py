@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def in_seasons(df: DataFrame, seasons: int | Iterable[int] | None, column: str = "season") -> DataFrame:
-    """Keep rows of the given season(s); `None` keeps every season.
+    """Keep rows of the given season(s); `None` keeps every season, an empty list none.
 
     A literal IN list is pushed down to the Parquet scan (and prunes
     partitions when the data is laid out by season).
@@ -42,30 +42,24 @@ def in_seasons(df: DataFrame, seasons: int | Iterable[int] | None, column: str =
     if isinstance(seasons, int):
         return df.where(F.col(column) == seasons)
     wanted = sorted(set(seasons))
-    if not wanted:
-        return df
     return df.where(F.col(column).isin(wanted))
 
 
-def load_seasons(
-    spark: SparkSession, base_dir: str, name: str, seasons: int | Iterable[int] | None
-) -> DataFrame:
-    """Season scan of a weekly feed (stats, snaps, tracking, opportunity, plays)."""
-    return in_seasons(load(spark, base_dir, name), seasons)
-
-
 def load_id_map(spark: SparkSession, primary_path: str, fallback_csv_path: str | None = None) -> DataFrame:
     """Cross-platform id map, falling back to a landed CSV copy.
 
-    Only a failure to resolve the primary source (missing or unreadable path,
-    caught as `AnalysisException` while the plan is built) switches to the CSV
-    copy; task failures later in the job are retried by Spark as usual.
+    The copy is used when the primary source is missing or damaged. The map has
+    a row per player and service, so one pass over all its columns tells
+    whether it can be read to the end.
     """
     try:
         df = spark.read.parquet(primary_path)
-        df.schema  # resolve now so a missing source fails here
+        df.write.format("noop").mode("overwrite").save()
         return df
-    except AnalysisException:
+    except PySparkException:
         if fallback_csv_path is None:
             raise
-        return spark.read.csv(fallback_csv_path, header=True, schema=ID_MAP_SCHEMA)
+        return spark.read.csv(
+            fallback_csv_path, schema=ID_MAP_SCHEMA, header=True, multiLine=True, escape='"',
+            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        )

@@ -1,27 +1,45 @@
 """Ingest of landed season-projection documents.
 
 Each landed row carries one JSON object of stat name to value. Values arrive
-as numbers, quoted numbers, empty strings or null, so they are parsed as text
-(`map<string,string>`): a typed map would null the whole document on the
-first quoted number, and a struct would lose which keys were present. Only
-key presence marks a real projection: some key starting with 'pts_'.
-
-Parsing is a column expression (`from_json`), so it runs in the scan's task;
-documents that are not JSON objects parse to null and are routed to a
-quarantine with their text.
+as numbers, quoted numbers, empty strings or null, so they are kept as text
+(`map<string,string>`), numbers exactly as they were written. Only key
+presence marks a real projection: some key starting with 'pts_'.
+
+Parsing is a column expression that runs in the scan's task. A text that is
+not one whole JSON object goes to a quarantine.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STATS_TYPE = "map<string,string>"
 PROJECTION_KEY = ["sleeper_id", "season"]
 
 
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+#: From the end of the last match over whole strings and other signs up to a number outside strings.
+_BARE_NUMBER = rf'\G((?:{_STRING}|[^"0-9-])*+)(-?[0-9][-+.0-9eE]*)'
+#: One pair of outer braces with nothing but white space around it, once strings are taken out.
+_ONE_OBJECT = r"^\s*\{(?:[^{}]|\{[^{}]*\})*+\}\s*$"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_stats(document: Column) -> Column:
+    """The stat map of a document, or null if the text is not one whole JSON object.
+
+    The JSON reader would render numbers anew (1.50 as 1.5), so bare numbers
+    are quoted before it sees them; it also stops after the first object, so
+    the text is checked to end there. Of repeated keys, the last counts.
+    """
+    # Read as it stands first: quoting must not make a misspelt number look like text.
+    valid = F.from_json(document, STATS_TYPE, _STRICT).isNotNull() & F.regexp_replace(document, _STRING, "").rlike(_ONE_OBJECT)
+    return F.when(valid, F.from_json(F.regexp_replace(document, _BARE_NUMBER, '$1"$2"'), STATS_TYPE, _STRICT))
+
+
 def _parsed(projections: DataFrame) -> DataFrame:
-    return projections.withColumn("stats", F.from_json(F.col("stats_json"), STATS_TYPE))
+    return projections.withColumn("stats", parse_stats(F.col("stats_json")))
 
 
 def is_real_projection(stats: F.Column) -> F.Column:

@@ -2,7 +2,7 @@
 
 Landed files are read with Structured Streaming's file source. Every query
 keeps its progress in a checkpoint under the session's checkpoint folder, so a
-restart resumes from the last committed micro-batch. Results are kept in
+restart, in a new application too, resumes from the last committed micro-batch. Results are kept in
 published tables updated by `foreachBatch`:
 
 * Counts and sums (team dropbacks, receiving production) are Spark stateful
@@ -41,14 +41,28 @@ NAMESPACE_PREFIX = "gridspark_stream"
 
 
 def landed_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the landed files of table `name` from `base_dir` (schema taken from the landed data)."""
-    schema = spark.read.parquet(table_path(base_dir, name)).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(base_dir)
-    )
+    """Stream what lands for table `name` in `base_dir` (schema taken from what is there already).
+
+    A table is a folder `<name>.parquet` to which files are added, or a single
+    file of that name. The folder is streamed itself, so files that land later
+    are picked up whatever they are called.
+    """
+    path = table_path(base_dir, name)
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
+    if _path(spark, path).is_folder():
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+
+
+class _path:
+    """A path in any storage that Spark reaches."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        self.storage = self.path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def is_folder(self) -> bool:
+        return self.storage.exists(self.path) and self.storage.getFileStatus(self.path).isDirectory()
 
 
 def checkpoint_location(spark: SparkSession, namespace: str, table: str) -> str:
@@ -62,9 +76,19 @@ def run_to_table(
     sink: Callable[[DataFrame, int], None],
     output_mode: str = "append",
     available_now: bool = True,
+    quarantine: str | None = None,
 ):
-    """Start `stream` with a checkpointed `foreachBatch` sink; with `available_now`, wait for it to finish."""
+    """Start `stream` with a checkpointed `foreachBatch` sink; with `available_now`, wait for it to finish.
+
+    A stream without progress reads everything from the start and numbers its
+    batches anew. Tables left by an earlier checkpoint are emptied for it, or
+    its first batches would be taken for replays.
+    """
     spark = stream.sparkSession
+    if not _path(spark, f"{checkpoint_location(spark, namespace, table)}/offsets").is_folder():
+        for name in filter(None, (table, quarantine)):
+            if (current := catalog.read_table(spark, namespace, name)) is not None:
+                catalog.publish(current.limit(0), namespace, name)
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint_location(spark, namespace, table))
@@ -132,7 +156,7 @@ def weekly_latest_stream(spark: SparkSession, base_dir: str, namespace: str, ava
     def sink(batch: DataFrame, batch_id: int) -> None:
         pipelines.merge_weekly_batch(batch, namespace, "weekly_stats_latest", "weekly_stats_quarantine", batch_id)
 
-    return run_to_table(weekly, namespace, "weekly_stats_latest", sink, "append", available_now)
+    return run_to_table(weekly, namespace, "weekly_stats_latest", sink, "append", available_now, "weekly_stats_quarantine")
 
 
 def projection_ingest_stream(spark: SparkSession, base_dir: str, namespace: str, available_now: bool = True):
@@ -148,7 +172,7 @@ def projection_ingest_stream(spark: SparkSession, base_dir: str, namespace: str,
             lambda current, b: b if current is None else current.unionByName(b), batch_id,
         )
 
-    return run_to_table(docs, namespace, "projections", sink, "append", available_now)
+    return run_to_table(docs, namespace, "projections", sink, "append", available_now, "projection_quarantine")
 
 
 def weekly_rank_stream(spark: SparkSession, base_dir: str, namespace: str, season: int = CURRENT_SEASON,

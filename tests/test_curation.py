@@ -8,6 +8,7 @@ import pytest
 
 from gridspark.operators import curation
 from gridspark.plans import jobs
+from gridspark.sources.landed import load_id_map
 from oracle import assert_same_rows
 
 CASES = [
@@ -62,3 +63,15 @@ def test_null_ids_never_match_unless_asked(spark):
 def test_rank_never_uses_a_python_udf(spark, sf001):
     plan = jobs.curate_weekly_stats(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_id_map_comes_from_its_copy_when_damaged_or_missing(spark, tmp_path):
+    # Players are made up for the test.
+    (tmp_path / "map.csv").write_text(
+        "mfl_id,gsis_id,sleeper_id,espn_id,yahoo_id,pfr_id,name,merge_name,position,team,birthdate,db_season\n"
+        '007,,NA,,,,"Lee, ""Cy""\nJr.", cy lee ,WR,FA,2001-02-03,2025\n'
+    )
+    (tmp_path / "damaged.parquet").write_bytes(b"PAR1 this is no table PAR1")
+    for primary in ("damaged.parquet", "missing.parquet"):
+        (row,) = load_id_map(spark, str(tmp_path / primary), str(tmp_path / "map.csv")).collect()
+        assert (row.mfl_id, row.gsis_id, row.sleeper_id, row.name, row.merge_name) == ("007", None, "NA", 'Lee, "Cy"\nJr.', " cy lee ")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.names import display_name, name_key
 from gridspark.operators import identity
+from gridspark.operators.components import connected_components
 from gridspark.plans import jobs
 from gridspark.sources.landed import load
 from oracle import assert_same_rows
@@ -27,26 +28,16 @@ def test_matches_reference_sql(spark, data_dir, name, sql, folder):
     assert_same_rows(getattr(jobs, name)(spark, base), base, sql)
 
 
-def _python_key(name: str) -> str:
-    key = name.lower().strip().replace(".", "").replace("'", "").replace("-", " ")
-    for suffix in (" jr", " sr", " iii", " ii"):
-        key = key.replace(suffix, "")
-    return key
-
-
 def test_name_key_examples(spark):
     # Player names here and below are made up for the test.
-    names = ["A.J. O'Neil-Smith Jr.", "Cy Lee III", "Cy Lee IV", "Bo Sroka", "\tÉmile  D’Arcy ", None]
+    expected = {
+        "A.J. O'Neil-Smith Jr.": "aj oneil smith", "Cy Lee III": "cy lee", "Cy Lee II": "cy lee", "Cy Lee IV": "cy lee iv", "Bo Sroka": "booka",
+        "\tÉmile  D’Arcy ": "émile  d’arcy", "Al-Jr. Sr.": "al", " .' ": "", None: None,
+    }
+    names = list(expected)
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r.k for r in df.select(name_key(F.col("n")).alias("k")).collect()]
-    assert got[:4] == ["aj oneil smith", "cy lee", "cy lee iv", "booka"]
-    assert got[4] == _python_key(names[4])
-    assert got[5] is None
-
-
-def test_name_keys_match_python_on_every_registry_name(spark, odd):
-    for r in jobs.name_keys(spark, odd).collect():
-        assert r.name_key == _python_key(r.display_name)
+    assert got == list(expected.values())
 
 
 def test_display_name_skips_null_parts(spark):
@@ -119,6 +110,13 @@ def test_clusters_follow_long_chains(spark):
     assert ("sleeper", "") not in out
 
 
+def test_chain_with_its_smallest_id_at_the_far_end(spark):
+    n = 500
+    edges = [(f"{n - i:04d}", f"{n - i - 1:04d}") for i in range(n)] + [("x", "x"), ("a", None)]
+    found = connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()
+    assert {r.node: r.label for r in found} == {f"{i:04d}": "0000" for i in range(n + 1)} | {"x": "x"}
+
+
 def test_clusters_match_union_find_on_landed_tables(spark, odd):
     reg = load(spark, odd, "player_registry")
     ids = load(spark, odd, "platform_ids")

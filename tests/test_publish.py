@@ -75,6 +75,19 @@ def test_incremental_refresh_keeps_other_seasons(spark, sf001):
     assert catalog.table_comment(spark, ns, "yprr_proxy") == ROUTE_TABLE_COMMENT
 
 
+def test_incremental_refresh_of_no_season_changes_nothing(spark, sf001):
+    ns = catalog.fresh_namespace(spark, "t_publish")
+    before = sorted(map(tuple, pipelines.route_refresh(spark, sf001, ns, [2012]).collect()))
+    assert before and sorted(map(tuple, pipelines.incremental_route_refresh(spark, sf001, ns, []).collect())) == before
+
+
+def test_registered_refreshes_return_what_the_catalog_holds(spark, sf001):
+    for name in ("curate_players", "curate_snap_counts", "route_efficiency"):
+        table, lazy = getattr(published, name)(spark, sf001), getattr(jobs, name)(spark, sf001)
+        assert table.inputFiles() and "warehouse" in table.inputFiles()[0]
+        assert table.count() == lazy.count() and table.columns == lazy.columns
+
+
 def test_snap_merge_is_idempotent_in_any_split(spark, odd):
     ns = catalog.fresh_namespace(spark, "t_publish")
     snaps = load(spark, odd, "game_snaps")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -16,48 +15,29 @@ from oracle import assert_same_rows
 
 
 def _land(spark, src_base: str, name: str, folder: str, part: int, parts: int) -> None:
-    """Copy one hash slice of a landed table into `folder` as a new file named like the table."""
+    """Add one hash slice of a landed table to the table's folder."""
     df = load(spark, src_base, name)
-    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
-    staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    df.where(bucket == part).coalesce(1).write.parquet(f"{staging}/out")
-    produced = [f for f in os.listdir(f"{staging}/out") if f.endswith(".parquet")]
-    os.makedirs(f"{folder}/part{part}", exist_ok=True)
-    os.rename(f"{staging}/out/{produced[0]}", f"{folder}/part{part}/{name}.parquet")
+    df.where(F.pmod(F.xxhash64(*df.columns), F.lit(parts)) == part).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
 
 
-def _landing_folder(spark, base: str, name: str, parts: int, first: int) -> str:
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for p in range(first):
-        _land(spark, base, name, folder, p, parts)
-    return folder
+@pytest.fixture
+def folder():
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def _nested_stream(spark, folder, name):
-    schema = load(spark, folder + "/part0", name).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(folder))
-
-
-@pytest.mark.parametrize("parts", [3])
-def test_dropbacks_stream_restart_counts_once(spark, odd, parts, monkeypatch):
-    folder = _landing_folder(spark, odd, "plays", parts, first=2)
-    monkeypatch.setattr(streams, "landed_stream", lambda s, b, n, files_per_batch=1: _nested_stream(s, b, n))
+def test_dropbacks_stream_restart_counts_once(spark, odd, folder):
     ns = catalog.fresh_namespace(spark, "t_stream")
-    streams.team_dropbacks_stream(spark, folder, ns)
-    _land(spark, odd, "plays", folder, 2, parts)
-    out = streams.team_dropbacks_stream(spark, folder, ns)
+    for part in range(3):
+        _land(spark, odd, "plays", folder, part, 3)
+        out = streams.team_dropbacks_stream(spark, folder, ns)
     assert_same_rows(out, odd, routes.TEAM_DROPBACKS_SQL)
 
 
-def test_weekly_latest_stream_restart(spark, odd, monkeypatch):
-    folder = _landing_folder(spark, odd, "weekly_player_stats", 3, first=1)
-    monkeypatch.setattr(streams, "landed_stream", lambda s, b, n, files_per_batch=1: _nested_stream(s, b, n))
+def test_weekly_latest_stream_restart(spark, odd, folder):
     ns = catalog.fresh_namespace(spark, "t_stream")
-    streams.weekly_latest_stream(spark, folder, ns)
-    for p in (1, 2):
-        _land(spark, odd, "weekly_player_stats", folder, p, 3)
-    out = streams.weekly_latest_stream(spark, folder, ns)
+    for part in range(3):
+        _land(spark, odd, "weekly_player_stats", folder, part, 3)
+        out = streams.weekly_latest_stream(spark, folder, ns)
     weekly = load(spark, odd, "weekly_player_stats")
     key = ["season", "week", "player_id"]
     newest = weekly.where(F.col("player_id").isNotNull()).groupBy(*key).agg(F.max("ingested_at").alias("m"))
@@ -65,10 +45,24 @@ def test_weekly_latest_stream_restart(spark, odd, monkeypatch):
     assert out.join(newest, key).where(F.col("ingested_at") != F.col("m")).count() == 0
 
 
-def test_weekly_rank_stream_revises_ranks(spark, odd, monkeypatch):
-    folder = _landing_folder(spark, odd, "weekly_player_stats", 3, first=3)
-    monkeypatch.setattr(streams, "landed_stream", lambda s, b, n, files_per_batch=1: _nested_stream(s, b, n))
+def test_new_checkpoint_rebuilds_the_tables(spark, odd, folder, monkeypatch):
+    """The first batches of a stream that starts over are numbered like old ones, but are no replays."""
+    ns = catalog.fresh_namespace(spark, "t_stream")
+    for part in range(3):
+        _land(spark, odd, "weekly_player_stats", folder, part, 3)
+    streams.weekly_latest_stream(spark, folder, ns)
+    before = spark.table(f"{ns}.weekly_stats_quarantine").count()
+    monkeypatch.setattr(streams, "checkpoint_root", lambda _: f"{folder}/elsewhere")
+    _land(spark, odd, "weekly_player_stats", folder, 0, 1)
+    out = streams.weekly_latest_stream(spark, folder, ns)
+    assert out.count() == jobs.weekly_stats_latest(spark, odd).count()
+    assert catalog.fresh_table(spark, ns, "weekly_stats_quarantine").count() == 2 * before
+
+
+def test_weekly_rank_stream_revises_ranks(spark, odd, folder):
     ns = catalog.fresh_namespace(spark, "t_stream")
+    for part in range(3):
+        _land(spark, odd, "weekly_player_stats", folder, part, 3)
     out = streams.weekly_rank_stream(spark, folder, ns)
     assert_same_rows(out.select(*jobs.curate_weekly_stats(spark, odd).columns), odd, curation.CURATE_WEEKLY_STATS_SQL)
 

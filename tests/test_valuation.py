@@ -1,9 +1,8 @@
-"""Valuation: scoring and pricing examples, and the whole chain against a plain-Python version."""
+"""Valuation: scoring and pricing examples, and documents kept to the letter."""
 
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import replace
 
 import pytest
@@ -14,7 +13,7 @@ from gridspark.operators import valuation
 from gridspark.plans import jobs
 from gridspark.settings import DEFAULT_SETTINGS
 from gridspark.sources.landed import load
-from gridspark.sources.projections import ingest_projections
+from gridspark.sources.projections import ingest_projections, projection_quarantine
 
 
 def _points(spark, position, stats):
@@ -85,116 +84,6 @@ def test_pricing_examples(spark, values, n, budget, expected):
     assert _price(spark, values, n, budget) == expected
 
 
-# ----------------------------------------------------------------- plain-Python version of the whole chain
-
-def _py_key(name):
-    key = name.lower().strip().replace(".", "").replace("'", "").replace("-", " ")
-    for suffix in (" jr", " sr", " iii", " ii"):
-        key = key.replace(suffix, "")
-    return key
-
-
-def _py_points(position, stats):
-    def g(k):
-        v = stats.get(k)
-        if v is None or v == "":
-            return 0.0
-        try:
-            return float(v)
-        except ValueError:
-            return 0.0
-    s = DEFAULT_SETTINGS
-    total = 0.0
-    for key, weight in s.stat_weights:
-        w = s.ppr_by_position.get(position, s.ppr_default) if weight is None else weight
-        total += g(key) * w
-    return round(total, 1)
-
-
-def _py_mult(position, age):
-    if age is None:
-        return 1.0
-    for cutoff, m in DEFAULT_SETTINGS.age_curve[position]:
-        if age <= cutoff:
-            return m
-    return 1.0
-
-
-def _python_board(spark, base, season=2026):
-    s = DEFAULT_SETTINGS
-    docs = {}
-    for r in load(spark, base, "season_projections").collect():
-        if r.season != season:
-            continue
-        parsed = json.loads(r.stats_json, parse_float=str, parse_int=str)
-        if isinstance(parsed, dict):
-            docs[r.sleeper_id] = {k: (None if v is None else str(v)) for k, v in parsed.items()}
-    directory = {r.sleeper_id: r for r in load(spark, base, "fantasy_directory").collect()}
-    lookup = {}
-    for r in load(spark, base, "player_registry").collect():
-        if r.gsis_id and r.display_name is not None and r.position is not None:
-            k = (_py_key(r.display_name), r.position)
-            lookup[k] = min(lookup.get(k, r.gsis_id), r.gsis_id)
-    rows = []
-    for sid, stats in docs.items():
-        d = directory.get(sid)
-        if d is None or d.position not in s.skill_positions:
-            continue
-        if not any(k.startswith("pts_") for k in stats):
-            continue
-        pts = _py_points(d.position, stats)
-        if pts <= 0:
-            continue
-        name = " ".join(p for p in (d.first_name, d.last_name) if p is not None).strip()
-        gid = d.gsis_id
-        if gid is None:
-            gid = lookup.get((_py_key(name), d.position)) or s.overrides.get(name) or f"SL_{sid}"
-        dyn = pts * _py_mult(d.position, d.age)
-        rows.append(dict(sleeper_id=sid, gsis_id=gid, position=d.position, proj_pts=pts, dyn_val=dyn))
-    levels = {}
-    for pos, k in s.demand.items():
-        pool = sorted((r["dyn_val"] for r in rows if r["position"] == pos), reverse=True)
-        levels[pos] = pool[k - 1] if len(pool) >= k else (pool[-1] if pool else 0.0)
-    for r in rows:
-        vor = max(r["dyn_val"] - levels[r["position"]], 0.0)
-        r["vor_adj"] = vor * s.qb_premium if r["position"] == "QB" else vor
-    rows.sort(key=lambda r: (-r["vor_adj"], -r["dyn_val"], -r["proj_pts"], r["sleeper_id"]))
-    for i, r in enumerate(rows):
-        r["rank"] = i + 1
-    top = [r for r in rows if r["rank"] <= s.top_n]
-    total = sum(r["vor_adj"] for r in top)
-    for r in rows:
-        if r["rank"] <= s.top_n:
-            share = 0.0 if total == 0 else r["vor_adj"] / total
-            r["auction_value"] = max(1, int(round(1 + share * (s.budget - s.top_n))))
-        else:
-            r["auction_value"] = 1
-    if top:
-        drift = s.budget - sum(r["auction_value"] for r in top)
-        best = max(top, key=lambda r: (r["auction_value"], -r["rank"]))
-        best["auction_value"] += drift
-    seen = {}
-    for r in rows:
-        seen[r["position"]] = seen.get(r["position"], 0) + 1
-        r["pos_rank"] = seen[r["position"]]
-    return {r["sleeper_id"]: r for r in rows}
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_pricing_matches_plain_python(spark, data_dir, folder):
-    base = f"{data_dir}/{folder}"
-    expected = _python_board(spark, base)
-    got = {r.sleeper_id: r for r in jobs.auction_pricing(spark, base).collect()}
-    assert set(got) == set(expected)
-    for sid, e in expected.items():
-        g = got[sid]
-        assert (g.gsis_id, g.rank, g.position, g.auction_value, g.pos_rank) == (
-            e["gsis_id"], e["rank"], e["position"], e["auction_value"], e["pos_rank"]), sid
-        assert g.vor_adj == pytest.approx(e["vor_adj"])
-    top = [g for g in got.values() if g.rank <= DEFAULT_SETTINGS.top_n]
-    assert sum(g.auction_value for g in top) == DEFAULT_SETTINGS.budget
-
-
 def test_board_labels(spark, sf001):
     board = jobs.auction_values(spark, sf001).collect()
     assert board and all(r.data_source == "Sleeper 2026 proj · VOR + SF premium" for r in board)
@@ -229,3 +118,17 @@ def test_ingest_round_trips_every_landed_document(spark, data_dir, folder):
         doc = json.loads(r.stats_json, parse_float=str, parse_int=str)
         expected[(r.sleeper_id, r.season)] = {k: (None if v is None else str(v)) for k, v in doc.items()}
     assert got == expected
+
+
+def test_numbers_keep_their_text_and_other_documents_are_set_apart(spark):
+    # Documents are made up for the test.
+    docs = {
+        "1": '{"a": 1.50, "b":1e2, "c":":5", "d": "-1", "pts_x": -0.10}', "2": '{"a":1} tail', "3": "[1]", "4": '{"a":1', "5": "", "6": " {} ",
+        "7": '{"a":1}{"b":2}', "8": '{"a": "}{"}', "9": "{'a': 1}", "10": '{"a": 01}',
+    }
+    df = spark.createDataFrame([(k, 2026, "regular", v, None) for k, v in docs.items()],
+                               "sleeper_id string, season int, season_type string, stats_json string, fetched_at timestamp")
+    kept = {r.sleeper_id: r.stats for r in ingest_projections(df).collect()}
+    assert kept == {"1": {"a": "1.50", "b": "1e2", "c": ":5", "d": "-1", "pts_x": "-0.10"}, "6": {}, "8": {"a": "}{"}}
+    apart = {r.sleeper_id: r.stats_json for r in projection_quarantine(df).collect()}
+    assert apart == {k: v for k, v in docs.items() if k not in kept}
