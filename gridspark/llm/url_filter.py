@@ -19,6 +19,8 @@ from gridspark.llm.texts import lower_ascii
 WORDS = 8
 #: The filter never has more blocks, whatever the length of the list: 65,536 x 8 words is 2 MB to broadcast.
 MAX_BLOCKS = 1 << 16
+#: Lists up to this length (10 MB or so) are sent whole to where the URLs are; longer ones are met by a shuffle.
+SENT_RULES = 100_000
 
 
 def url_host(url: Column) -> Column:
@@ -87,7 +89,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     shapes = rules.groupBy(
         F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("chars")
     ).agg(F.count(F.lit(1)).alias("rules")).collect()
-    blocks = min(MAX_BLOCKS, 1 << math.ceil(math.log2(1 + sum(s["rules"] for s in shapes) / 16)))
+    listed = sum(s["rules"] for s in shapes)
+    blocks = min(MAX_BLOCKS, 1 << math.ceil(math.log2(1 + listed / 16)))
     located = pages.drop("host", "path", "rule", "verdict").withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
     located = located.na.fill("", ["host", "path"])
     if not shapes:
@@ -99,7 +102,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         ) for s in shapes
     ])
     keys = urls.select("url_host", "url_path", F.inline(F.array_distinct(fits)))
-    hits = maybe_listed(keys, bloom_filter(rules, blocks), blocks).join(rules.hint("shuffle_hash"), ["host", "path"])
+    hits = maybe_listed(keys, bloom_filter(rules, blocks), blocks).join(
+        rules.hint("broadcast" if listed <= SENT_RULES else "shuffle_hash"), ["host", "path"]
+    )
     longest = F.struct(F.length("host") + F.length("path"), F.length("host"))
     judged = hits.groupBy("url_host", "url_path").agg(
         F.max_by(F.struct(F.concat("host", "path").alias("rule"), "verdict"), longest).alias("won")
