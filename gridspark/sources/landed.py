@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ def load_id_map(spark: SparkSession, primary_path: str, fallback_csv_path: str |
         df = spark.read.parquet(primary_path)
         df.write.format("noop").mode("overwrite").save()
         return df
-    except PySparkException:
+    except (PySparkException, Py4JJavaError):
         if fallback_csv_path is None:
             raise
         return spark.read.csv(
