@@ -25,7 +25,11 @@ def suffix_array(block: bytes, depth: int) -> np.ndarray:
     change = np.flatnonzero(np.append(text[1:] != text[:-1], True))
     upward = np.append(text[change[:-1]] < text[change[:-1] + 1], False)
     smaller = np.repeat(upward, np.diff(np.append(-1, change)))
-    directly = np.array(sorted(np.flatnonzero(smaller).tolist(), key=lambda i: block[i : i + depth]), np.int64)
+    starts = np.flatnonzero(smaller)
+    pairs = text[starts].astype(np.uint16) << 8 | text[starts + 1]  # sorted pair by pair, few keys are held at a time
+    starts, pairs = starts[order := np.argsort(pairs, kind="stable")], pairs[order]
+    groups = np.split(starts, np.flatnonzero(pairs[1:] != pairs[:-1]) + 1)
+    directly = np.array([i for group in groups for i in sorted(group.tolist(), key=lambda i: block[i : i + depth])], np.int64)
     sorted_ends = np.searchsorted(text[directly], np.arange(257))
     heads: list[list[np.ndarray]] = [[] for _ in range(256)]
     heads[text[-1]].append(np.array([n - 1]))

@@ -26,7 +26,7 @@ from gridspark.session import Staging
 ANCHOR = 128
 #: Bytes of text in one suffix array, and stretches of one anchor beyond which it is spread over several arrays.
 BLOCK_BYTES = 1 << 18
-ANCHOR_STRETCHES = 4000
+ANCHOR_STRETCHES = 8000
 
 
 def stretches_of(raw: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
