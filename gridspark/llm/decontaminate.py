@@ -26,15 +26,16 @@ def words(text: Column) -> Column:
 
 def term_counts(docs: DataFrame, terms: DataFrame, text_col: str = "text") -> DataFrame:
     """How often each of `terms` occurs in all documents (0 if never)."""
-    tokens = docs.select(F.explode(words(F.lower(text_col))).alias("term"))
+    tokens = docs.select(F.explode(words(F.col(text_col))).alias("word")).select(F.lower("word").alias("term"))
     found = tokens.join(terms, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("count"))
     return terms.join(found, "term", "left").select("term", F.coalesce("count", F.lit(0)).alias("count"))
 
 
 def postings(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The positional index: one row (term, doc, pos) for each place where one of `terms` stands."""
-    tokens = docs.select(row_key(F.col(id_col), F.col(text_col)).alias("doc"), F.posexplode(words(F.lower(text_col))).alias("pos", "term"))
-    return tokens.join(terms, "term", "left_semi").select("term", "doc", "pos")
+    tokens = docs.select(row_key(F.col(id_col), F.col(text_col)).alias("doc"), F.posexplode(words(F.col(text_col))).alias("pos", "word"))
+    # Lower case depends on the letters around (a Greek sigma at the end of a word), so each word is taken by itself, as in items.
+    return tokens.select("doc", "pos", F.lower("word").alias("term")).join(terms, "term", "left_semi").select("term", "doc", "pos")
 
 
 def rarest_terms(items: DataFrame, counts: DataFrame, window: int, lists: int = 2) -> DataFrame:

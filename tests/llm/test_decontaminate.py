@@ -51,6 +51,11 @@ def test_odd_rows(spark, make_docs):
     assert check(docs, items)[12][1] == 10
 
 
+def test_capitals_whose_lower_case_depends_on_what_follows(spark, make_docs):
+    items = spark.createDataFrame([(1, "ΑΣ ΒΣ")], "item_id long, text string")
+    assert check(make_docs(["ΑΣ'Α", "x ΑΣ.ΒΣ'Α"]), items)[1][1] == 2
+
+
 def test_corpus(spark, corpus, sf001):
     found = check(corpus, spark.read.parquet(f"{sf001}/benchmark.parquet"))
     assert sum(hit > 0 for _, hit, _ in found.values()) > 10
