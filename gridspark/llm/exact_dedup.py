@@ -8,13 +8,18 @@ without shuffling it, and what is new is appended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.llm.texts import without_white_space
 from gridspark.session import Staging
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of a text without white space; null counts as the empty text."""
+    return F.unhex(F.sha2(without_white_space(F.coalesce(text, F.lit(""))).cast("binary"), 256))
+
+
 class DigestIndex:
     """Digests of all texts seen, in the catalog table `table`, with the document that stays for each.
 
@@ -51,7 +56,7 @@ class DigestIndex:
         rows = staging.write(
             docs.select(
                 F.col(id_col).alias("id"), F.length(text).alias("points"),
-                F.unhex(F.sha2(without_white_space(text).cast("binary"), 256)).alias("digest"),
+                text_digest(text).alias("digest"),
             )
         )
         texts = staging.write(
@@ -73,6 +78,13 @@ class DigestIndex:
 
 
 def drop_copies(index: DigestIndex, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents of a batch whose text is neither in the index nor kept under another id; all columns stay."""
-    gone = index.add(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("__gone"))
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["__gone"]), "left_anti")
+    """The documents of a batch whose text is neither in the index nor kept under another id; all columns stay.
+
+    Rows that share an id and a text become one. Rows that share an id but not
+    the text are judged each by its own text.
+    """
+    gone = index.add(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("__gone"), F.col("digest").alias("__text"))
+    marked = docs.withColumn("__digest", text_digest(F.col(text_col)))
+    kept = marked.join(gone, marked[id_col].eqNullSafe(gone["__gone"]) & (marked["__digest"] == gone["__text"]), "left_anti")
+    # Only what stays is shuffled, and sorted once there rather than on both sides of the shuffle.
+    return kept.repartition(id_col, "__digest").dropDuplicates([id_col, "__digest"]).drop("__digest")

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.llm.texts import row_key
 from gridspark.operators.components import connected_components
 from gridspark.session import Staging
 
@@ -110,6 +111,22 @@ def links(fingerprints: DataFrame, radius: int) -> DataFrame:
     return buckets.mapInArrow(connect, "src long, dst long").distinct()
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, radius: int) -> DataFrame:
+    """(row, fingerprint, first): the key of each row and of the row with the smallest id in its group, null ids last."""
+    staging = Staging(docs.sparkSession)
+    marked = staging.write(
+        docs.select(row_key(F.col(id_col), F.col(text_col)).alias("row"), fingerprint(F.col(text_col), shingle).alias("fingerprint"))
+    )
+    distinct = staging.write(marked.groupBy("fingerprint").agg(F.min(F.struct(F.col("row.id").isNull().alias("last"), "row")).alias("first")))
+    labels = connected_components(links(distinct, radius))
+    grouped = distinct.join(labels, distinct["fingerprint"] == labels["node"], "left").select(
+        "fingerprint", "first", F.coalesce("label", "fingerprint").alias("label")
+    )
+    smallest = grouped.groupBy("label").agg(F.min("first")["row"].alias("first"))
+    components = staging.write(grouped.drop("first").join(smallest, "label").select("fingerprint", "first"))
+    return marked.join(components, "fingerprint").select("row", "fingerprint", "first")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, radius: int = 4
 ) -> DataFrame:
@@ -119,22 +136,17 @@ def near_duplicates(
     keeps its links but names no component; a component of null ids only has a
     null component_id. An empty table gives an empty result.
     """
-    staging = Staging(docs.sparkSession)
-    marked = staging.write(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle).alias("fingerprint")))
-    distinct = staging.write(marked.groupBy("fingerprint").agg(F.min("id").alias("first")))
-    labels = connected_components(links(distinct, radius))
-    grouped = distinct.join(labels, distinct["fingerprint"] == labels["node"], "left").select(
-        "fingerprint", "first", F.coalesce("label", "fingerprint").alias("label")
-    )
-    smallest = grouped.groupBy("label").agg(F.min("first").alias("component_id"))
-    components = staging.write(grouped.join(smallest, "label").select("fingerprint", "component_id"))
-    return marked.join(components, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    found = _grouped(docs, id_col, text_col, shingle, radius)
+    return found.select(F.col("row.id").alias(id_col), "fingerprint", F.col("first.id").alias("component_id"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, radius: int = 4
 ) -> DataFrame:
-    """The document with the smallest id of each component, with all its columns."""
-    gone = near_duplicates(docs, id_col, text_col, shingle, radius).where(F.col(id_col) != F.col("component_id"))
-    gone = gone.select(F.col(id_col).alias("__gone"))
-    return docs.join(gone, docs[id_col] == gone["__gone"], "left_anti")
+    """The document with the smallest id of each component, with all its columns.
+
+    A null id comes last. Rows that share an id but not the text are documents
+    of their own; rows that share both are one and stay or go together.
+    """
+    gone = _grouped(docs, id_col, text_col, shingle, radius).where(F.col("row") != F.col("first")).select(F.col("row").alias("__gone"))
+    return docs.join(gone, row_key(docs[id_col], docs[text_col]) == gone["__gone"], "left_anti")

@@ -61,5 +61,11 @@ def test_drop_copies_keeps_columns(index, make_docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
 
 
+def test_rows_that_share_an_id_are_judged_by_their_text(index, make_docs):
+    docs = make_docs(["same"]).union(make_docs(["same", "other"], first=5)).union(make_docs(["unique", "other"], first=5))
+    kept = drop_copies(index, docs)
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [(0, "same"), (5, "unique"), (6, "other")]
+
+
 def test_empty_table(index, make_docs):
     assert index.add(make_docs([])).count() == 0

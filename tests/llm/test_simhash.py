@@ -87,6 +87,13 @@ def test_groups_link_over_others(spark):
     assert {p: top(p) for p in signed} == wanted
 
 
+def test_rows_that_share_an_id_are_judged_by_their_text(make_docs):
+    docs = make_docs(["a b c d e"]).union(make_docs(["A b c d e"], first=5)).union(make_docs(["x y z"], first=5))
+    docs = docs.union(make_docs(["a b c D e"]).selectExpr("cast(null as long) as doc_id", "text", "lang", "source", "n_chars"))
+    kept = simhash.drop_near_duplicates(docs)
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [(0, "a b c d e"), (5, "x y z")]
+
+
 def test_one_of_each_group_stays(make_docs):
     kept = simhash.drop_near_duplicates(make_docs(["a b c d e", "x y z", "A B C D E", None, ""]))
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 3]
