@@ -33,8 +33,17 @@ REMEMBERED = 1 << 19
 
 
 def read_ranks(spark: SparkSession, path: str) -> bytes:
-    """The bytes of a rank file (`<base64 token> <rank>` per line) from any storage that Spark reads."""
-    return bytes(spark.read.format("binaryFile").load(path).select("content").head()[0])
+    """The bytes of a rank file (`<base64 token> <rank>` per line) from any storage that Spark reads.
+
+    Spark's driver reads it, so the file may lie in a folder that executors do not have.
+    """
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    try:
+        return bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+    finally:
+        stream.close()
 
 
 @lru_cache(maxsize=1)
