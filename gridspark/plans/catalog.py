@@ -9,9 +9,12 @@ a mix, and a run stopped part-way leaves the table on its previous version; a
 rerun simply writes another version. Superseded version folders are left in
 place for a retention job; this module never deletes data.
 
-Merges (upserts by key) and streaming sinks use the same swap, and record in
-the version folder's name which batch produced it, so replaying a batch after
-a restart is detected and skipped.
+Tables that merges (upserts by key) and streaming sinks keep current are
+partitioned by season. A merge reads and writes only the seasons that its
+batch touches and then swaps the location of each. The version folder's name
+records which batch produced it, so replaying a batch after a restart is
+detected season by season: what was swapped before a stop is skipped, the rest
+is completed.
 """
 
 from __future__ import annotations
@@ -23,8 +26,14 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-_BATCH_TAG = re.compile(r"/v-\d+-b(-?\d+)-[0-9a-f]+/?$")
+from gridspark.session import Staging
+
+_BATCH_TAG = re.compile(r"/v-\d+-b(\d+)-[0-9a-f]+/")
+#: Partition column of merged tables, and the table property that keeps their column order (Spark puts partition columns last).
+SEASON = "season"
+_COLUMNS = "gridspark.columns"
 
 
 def _quote(text: str) -> str:
@@ -66,19 +75,26 @@ def table_location(spark: SparkSession, namespace: str, table: str) -> str:
     raise ValueError(f"table {namespace}.{table} has no location")
 
 
-def committed_batch(spark: SparkSession, namespace: str, table: str) -> int | None:
-    """The batch id recorded by the version the table points at, if any."""
-    if not table_exists(spark, namespace, table):
-        return None
-    match = _BATCH_TAG.search(table_location(spark, namespace, table))
-    if not match or int(match.group(1)) < 0:
-        return None
-    return int(match.group(1))
+def _seasons(spark: SparkSession, namespace: str, table: str) -> set[int | None]:
+    """The partitions of a merged table."""
+    values = (r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {qualified(namespace, table)}").collect())
+    return {int(v) if v.lstrip("-").isdigit() else None for v in values}
+
+
+def _partition(season: int | None) -> str:
+    return f"PARTITION ({SEASON} = {'null' if season is None else season})"
+
 
+def committed_batch(spark: SparkSession, namespace: str, table: str, season: int | None) -> int | None:
+    """The batch id recorded by the version that a season of a merged table points at, if any."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(namespace, table)} {_partition(season)}").collect()
+    match = _BATCH_TAG.search(next(r[1] for r in rows if r[0] == "Location"))  # the partition's comes before the table's
+    return int(match.group(1)) if match else None
 
-def _new_version_path(spark: SparkSession, namespace: str, table: str, batch_id: int | None) -> str:
-    tag = -1 if batch_id is None else int(batch_id)
-    return f"{namespace_location(spark, namespace)}/{table}/v-{time.time_ns()}-b{tag}-{uuid.uuid4().hex[:12]}"
+
+def _new_version_path(spark: SparkSession, namespace: str, table: str, batch_id: int | None = None) -> str:
+    tag = "" if batch_id is None else f"b{batch_id}-"
+    return f"{namespace_location(spark, namespace)}/{table}/v-{time.time_ns()}-{tag}{uuid.uuid4().hex[:12]}"
 
 
 def set_comment(spark: SparkSession, namespace: str, table: str, comment: str) -> None:
@@ -97,7 +113,6 @@ def publish(
     namespace: str,
     table: str,
     comment: str | None = None,
-    batch_id: int | None = None,
 ) -> str:
     """Replace `namespace.table` with the rows of `df`, atomically for readers while its columns stay the same.
 
@@ -108,17 +123,18 @@ def publish(
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
-    path = _new_version_path(spark, namespace, table, batch_id)
+    path = _new_version_path(spark, namespace, table)
     df.write.mode("errorifexists").parquet(path)
     name = qualified(namespace, table)
     if table_exists(spark, namespace, table):
         current = spark.table(name).schema
         written = spark.read.parquet(path).schema
-        if [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in written]:
+        merged = any(c.isPartition for c in spark.catalog.listColumns(f"{namespace}.{table}"))
+        if not merged and [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in written]:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(path)}")
             spark.sql(f"REFRESH TABLE {name}")
         else:
-            # A changed schema cannot be swapped in place: re-register the external table.
+            # A changed schema or a partitioned table cannot be swapped in place: re-register the external table.
             spark.sql(f"DROP TABLE {name}")
             spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_quote(path)}")
     else:
@@ -146,10 +162,13 @@ def fresh_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     """The table as the catalog holds it now.
 
     Another session (a streaming query's, for instance) may have swapped the
-    table's version; the session's cached relation is refreshed first.
+    table's version; the session's cached relation is refreshed first. A merged
+    table comes with its columns in the order in which they were merged.
     """
     spark.catalog.refreshTable(f"{namespace}.{table}")
-    return spark.table(qualified(namespace, table))
+    current = spark.table(qualified(namespace, table))
+    kept = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified(namespace, table)}").collect()}.get(_COLUMNS)
+    return current.select(*kept.split(",")) if kept else current
 
 
 def row_counts(spark: SparkSession, namespace: str, tables: Iterable[str] | None = None) -> DataFrame:
@@ -194,22 +213,63 @@ def merge_into(
     table: str,
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
     batch_id: int | None = None,
-    comment: str | None = None,
 ) -> bool:
-    """Apply `merge(current, batch)` to the published table and swap in the result.
+    """Apply `merge(current, batch)` to the seasons that `batch` touches and swap in the result.
+
+    Rows of one merge key must share their season. Other seasons are neither
+    read nor written. With a `batch_id`, a season whose recorded batch is this
+    one or a later one is skipped, so replaying a batch after a restart applies
+    it once. Each season changes atomically for readers, one after the other.
+    Returns whether the table changed.
 
-    With a `batch_id`, a batch at or below the table's recorded batch is
-    skipped, so replaying a batch after a restart applies it once. Returns
-    whether the table changed.
+    The batch is written to the shared folder first: it is used several times,
+    and a stream's aggregation must not run again for each.
     """
-    spark = batch.sparkSession
-    if batch_id is not None:
-        done = committed_batch(spark, namespace, table)
-        if done is not None and done >= batch_id:
-            return False
-    current = read_table(spark, namespace, table)
-    publish(merge(current, batch), namespace, table, comment, batch_id)
-    return True
+    spark, staging = batch.sparkSession, Staging(batch.sparkSession)
+    batch = staging.write(batch)
+    name, season = qualified(namespace, table), F.col(SEASON)
+    if not table_exists(spark, namespace, table):
+        _create_merged(spark, namespace, table, merge(None, batch).schema)
+    present = _seasons(spark, namespace, table)
+    due = [
+        s for (s,) in batch.select(SEASON).distinct().collect()
+        if batch_id is None or s not in present or not _reached(committed_batch(spark, namespace, table, s), batch_id)
+    ]
+    if due:
+        touched = season.isin([s for s in due if s is not None]) | (season.isNull() if None in due else F.lit(False))
+        merged = merge(fresh_table(spark, namespace, table).where(touched), batch.where(touched))
+        path = _new_version_path(spark, namespace, table, batch_id)
+        # Rows of a season go to few files; adaptive execution splits the seasons that are large.
+        merged.hint("rebalance", SEASON).write.partitionBy(SEASON).parquet(path)
+        for s in due:
+            folder = _quote(f"{path}/{SEASON}={'__HIVE_DEFAULT_PARTITION__' if s is None else s}")
+            if s in present:
+                spark.sql(f"ALTER TABLE {name} {_partition(s)} SET LOCATION {folder}")
+            else:
+                spark.sql(f"ALTER TABLE {name} ADD {_partition(s)} LOCATION {folder}")
+        spark.sql(f"REFRESH TABLE {name}")
+    staging.drop(batch)
+    return bool(due)
+
+
+def _reached(committed: int | None, batch_id: int) -> bool:
+    return committed is not None and committed >= batch_id
+
+
+def _create_merged(spark: SparkSession, namespace: str, table: str, schema: StructType) -> None:
+    """Register an empty table partitioned by season."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(
+        f"CREATE TABLE {qualified(namespace, table)} ({columns}) USING parquet PARTITIONED BY ({SEASON}) "
+        f"LOCATION {_quote(_new_version_path(spark, namespace, table))} TBLPROPERTIES ('{_COLUMNS}' = '{','.join(schema.names)}')"
+    )
+
+
+def empty_merged(spark: SparkSession, namespace: str, table: str) -> None:
+    """Take all seasons out of a merged table, if there is one; their files stay."""
+    if table_exists(spark, namespace, table):
+        for season in _seasons(spark, namespace, table):
+            spark.sql(f"ALTER TABLE {qualified(namespace, table)} DROP {_partition(season)}")
 
 
 def _key_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

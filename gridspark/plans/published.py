@@ -8,11 +8,9 @@ so the result reflects the write and not just the plan that fed it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridspark.plans import catalog, jobs, pipelines
 from gridspark.settings import ROUTE_SEASONS, ROUTE_TABLE_COMMENT
-from gridspark.sources.landed import load
 
 NAMESPACE_PREFIX = "gridspark"
 
@@ -58,40 +56,6 @@ def incremental_route_refresh(spark: SparkSession, base_dir: str, seasons=(2024,
     return pipelines.incremental_route_refresh(spark, base_dir, ns, seasons)
 
 
-def _landing_batches(df: DataFrame, parts: int = 2) -> list[DataFrame]:
-    """Split landed rows into `parts` batches by a hash of the whole row, as out-of-order arrivals."""
-    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
-    return [df.where(bucket == i) for i in range(parts)]
-
-
-def snap_counts_dedup_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the landed snap rows into a curated snap table in two batches, then load the last again.
-
-    The replay carries no batch id, so only the merge semantics keep it from
-    changing anything: rows whose key is present are re-landed copies.
-    """
-    ns = catalog.fresh_namespace(spark, NAMESPACE_PREFIX)
-    batches = _landing_batches(load(spark, base_dir, "game_snaps"))
-    for batch_id, batch in enumerate(batches):
-        pipelines.merge_snap_batch(batch, ns, batch_id=batch_id)
-    pipelines.merge_snap_batch(batches[-1], ns)
-    return catalog.fresh_table(spark, ns, "snap_counts_curated")
-
-
-def weekly_stats_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert the landed weekly lines in two out-of-order batches and replay the last one.
-
-    Older versions may arrive after newer ones; the replay is recognised by its
-    batch id and skipped. Rows with null player_id go to the quarantine table.
-    """
-    ns = catalog.fresh_namespace(spark, NAMESPACE_PREFIX)
-    batches = _landing_batches(load(spark, base_dir, "weekly_player_stats"))
-    for batch_id, batch in enumerate(batches):
-        pipelines.merge_weekly_batch(batch, ns, batch_id=batch_id)
-    pipelines.merge_weekly_batch(batches[-1], ns, batch_id=len(batches) - 1)
-    return catalog.fresh_table(spark, ns, "weekly_stats_latest")
-
-
 def _published(df: DataFrame, table: str, comment: str | None = None) -> DataFrame:
     """Replace `table` in a new namespace with `df` and return what the catalog then holds."""
     ns = catalog.fresh_namespace(df.sparkSession, NAMESPACE_PREFIX)

@@ -10,9 +10,9 @@ published tables updated by `foreachBatch`:
   their full totals, which replace the stored rows of those keys. Replaying a
   batch therefore writes the same totals again.
 * Keyed tables (snap counts, latest weekly lines, projection documents, ranked
-  weekly lines) are merged by key. Each swap records the micro-batch id, and a
-  batch at or below the recorded id is skipped, so a batch replayed after a
-  restart is applied once.
+  weekly lines) are merged by key, in the seasons that a micro-batch touches.
+  Each swap records the micro-batch id, and a batch at or below the recorded id
+  is skipped, so a batch replayed after a restart is applied once.
 
 No watermark is used: late rows are accepted whatever their lag, and the only
 state kept by Spark is one running total per output key.
@@ -87,8 +87,7 @@ def run_to_table(
     spark = stream.sparkSession
     if not _path(spark, f"{checkpoint_location(spark, namespace, table)}/offsets").is_folder():
         for name in filter(None, (table, quarantine)):
-            if (current := catalog.read_table(spark, namespace, name)) is not None:
-                catalog.publish(current.limit(0), namespace, name)
+            catalog.empty_merged(spark, namespace, name)
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint_location(spark, namespace, table))

@@ -94,7 +94,7 @@ def test_snap_merge_is_idempotent_in_any_split(spark, odd):
     pipelines.merge_snap_batch(snaps.where("week % 2 = 1"), ns, batch_id=0)
     pipelines.merge_snap_batch(snaps, ns, batch_id=1)
     pipelines.merge_snap_batch(snaps.where("week % 2 = 0"), ns)
-    assert_same_rows(spark.table(f"{ns}.snap_counts_curated"), odd, landing.SNAPS_DEDUP_SQL)
+    assert_same_rows(catalog.fresh_table(spark, ns, "snap_counts_curated"), odd, landing.SNAPS_DEDUP_SQL)
 
 
 def test_weekly_upsert_replay_is_skipped(spark, sf001):
@@ -105,6 +105,24 @@ def test_weekly_upsert_replay_is_skipped(spark, sf001):
     assert pipelines.merge_weekly_batch(newer, ns, batch_id=0)
     assert pipelines.merge_weekly_batch(older, ns, batch_id=1)
     assert not pipelines.merge_weekly_batch(older, ns, batch_id=1)
-    assert_same_rows(spark.table(f"{ns}.weekly_stats_latest"), sf001, landing.WEEKLY_LATEST_SQL)
+    assert_same_rows(catalog.fresh_table(spark, ns, "weekly_stats_latest"), sf001, landing.WEEKLY_LATEST_SQL)
     unkeyed = weekly.where(F.col("player_id").isNull()).count()
     assert spark.table(f"{ns}.weekly_stats_quarantine").count() == unkeyed
+
+
+def test_merge_leaves_other_seasons_alone_and_completes_a_stopped_batch(spark):
+    ns = catalog.fresh_namespace(spark, "t_publish")
+    rows = lambda *r: spark.createDataFrame(list(r), "k int, season int, v string")
+    append = lambda current, b: b if current is None else current.unionByName(b)
+    merge = lambda df, batch_id: catalog.merge_into(df, ns, "t", append, batch_id)
+    merge(rows((1, 2020, "a"), (2, 2021, "b"), (3, None, "c")), 0)
+    assert not merge(rows((1, 2020, "a")), 0)
+    files = {s: catalog.fresh_table(spark, ns, "t").where(F.col("season") == s).inputFiles() for s in (2020, 2021)}
+    merge(rows((4, 2021, "d")), 1)
+    after = catalog.fresh_table(spark, ns, "t")
+    assert after.columns == ["k", "season", "v"]
+    assert after.where("season = 2020").inputFiles() == files[2020] != after.where("season = 2021").inputFiles()
+    # Batch 1 had reached 2021 only; its replay adds the rest and 2021 no second time.
+    assert merge(rows((4, 2021, "d"), (5, 2020, "e"), (6, None, "f")), 1)
+    assert not merge(rows((4, 2021, "d"), (5, 2020, "e"), (6, None, "f")), 1)
+    assert sorted(r.k for r in catalog.fresh_table(spark, ns, "t").collect()) == [1, 2, 3, 4, 5, 6]
