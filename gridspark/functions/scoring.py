@@ -46,8 +46,8 @@ def fantasy_points(stats: Column, position: Column, settings: LeagueSettings = D
     return round_tenth_binary(F.aggregate(terms, F.lit(0.0), add))
 
 
-def age_multiplier(position: Column, age: Column, settings: LeagueSettings = DEFAULT_SETTINGS) -> Column:
-    """Age-curve multiplier: first band whose cutoff the age is <= wins; null age or past the last band is 1.0.
+def age_band(position: Column, age: Column, settings: LeagueSettings = DEFAULT_SETTINGS) -> Column:
+    """struct(cutoff, multiplier) of the first age-curve band whose cutoff the age is <=; null for a null age or past the last.
 
     The bands of each position are a literal array looked up by position, and
     the first fitting band is found with `filter`, so the expression stays small.
@@ -61,7 +61,12 @@ def age_multiplier(position: Column, age: Column, settings: LeagueSettings = DEF
         ]))
     curve = F.try_element_at(F.create_map(*pairs), position)
     fitting = F.filter(curve, lambda band: age <= band["cutoff"])
-    return F.coalesce(F.try_element_at(fitting, F.lit(1))["multiplier"], F.lit(1.0))
+    return F.try_element_at(fitting, F.lit(1))
+
+
+def age_multiplier(position: Column, age: Column, settings: LeagueSettings = DEFAULT_SETTINGS) -> Column:
+    """Age-curve multiplier; without a band it is 1.0."""
+    return F.coalesce(age_band(position, age, settings)["multiplier"], F.lit(1.0))
 
 
 def price_tier(price: Column, settings: LeagueSettings = DEFAULT_SETTINGS) -> Column:

@@ -3,11 +3,13 @@
 Each curated table is a filtered scan of a landed feed (season and position
 filters reach the Parquet reader), except that players are enriched with the
 cross-platform id map and weekly stat lines get a within-week positional rank.
-Source columns pass through unchanged.
+Source columns pass through unchanged. `season` is one season, several, or None for all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ WHERE r.position IN ('QB', 'RB', 'WR', 'TE')
 """
 
 
-def curate_weekly_stats(weekly: DataFrame, season: int | None) -> DataFrame:
+def curate_weekly_stats(weekly: DataFrame, season: int | Iterable[int] | None) -> DataFrame:
     """Skill-position weekly lines of a season with `weekly_positional_rank`.
 
     The rank is the competition rank (1, 1, 3) of fantasy_points_ppr,
@@ -72,7 +74,7 @@ FROM w
 """
 
 
-def curate_snap_counts(snaps: DataFrame, season: int | None) -> DataFrame:
+def curate_snap_counts(snaps: DataFrame, season: int | Iterable[int] | None) -> DataFrame:
     """Skill-position snap rows of a season, unchanged."""
     return skill_only(in_seasons(snaps, season))
 
@@ -82,7 +84,7 @@ SELECT * FROM game_snaps WHERE season = 2025 AND position IN ('QB', 'RB', 'WR',
 """
 
 
-def curate_tracking_stats(passing: DataFrame, receiving: DataFrame, rushing: DataFrame, season: int | None) -> DataFrame:
+def curate_tracking_stats(passing: DataFrame, receiving: DataFrame, rushing: DataFrame, season: int | Iterable[int] | None) -> DataFrame:
     """The three tracking feeds of a season stacked by column name, skill positions only.
 
     A column a feed lacks is null on its rows; rows are neither deduplicated nor
@@ -104,7 +106,7 @@ WHERE season = 2025 AND player_position IN ('QB', 'RB', 'WR', 'TE')
 """
 
 
-def curate_opportunity(opportunity: DataFrame, season: int | None) -> DataFrame:
+def curate_opportunity(opportunity: DataFrame, season: int | Iterable[int] | None) -> DataFrame:
     """Skill-position rows of the upstream expected-points model output for a season."""
     return skill_only(in_seasons(opportunity, season))
 

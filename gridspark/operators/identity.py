@@ -170,6 +170,68 @@ def id_resolution_breakdown(resolved_with_branch: DataFrame) -> DataFrame:
     )
 
 
+def resolved_id_audit(resolved_with_branch: DataFrame, id_map: DataFrame) -> DataFrame:
+    """Each projected player's resolved id against what the cross-platform id map says of the same fantasy id.
+
+    `status`: 'unmapped' or 'ambiguous' where the map has no id or several;
+    'agrees'; 'replaceable' where the map's id can take the place of a made-up
+    or empty one; 'conflict' where two real ids differ.
+    """
+    # Smallest and largest id tell one from several, and merge before the shuffle however often map rows repeat.
+    mapped = id_map.where(F.col("gsis_id") != "").groupBy("sleeper_id").agg(F.min("gsis_id").alias("__low"), F.max("gsis_id").alias("__high"))
+    status = (
+        F.when(F.col("__low").isNull(), "unmapped").when(F.col("__low") != F.col("__high"), "ambiguous")
+        .when(F.col("__low") == F.col("gsis_id"), "agrees")
+        .when(F.col("id_branch").isin("override", "synthetic") | (F.col("gsis_id") == ""), "replaceable").otherwise("conflict")
+    )
+    return resolved_with_branch.join(mapped, "sleeper_id", "left").select(
+        "sleeper_id", "name", "position", "gsis_id", F.col("id_branch").alias("branch"),
+        F.when(F.col("__low") == F.col("__high"), F.col("__low")).alias("map_gsis_id"), status.alias("status"),
+    )
+
+
+def _without_one(text: F.Column) -> F.Column:
+    """The texts that remain when one character is left out of `text`."""
+    return F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+
+
+def _shortened(keys: DataFrame, name: str) -> DataFrame:
+    """(`name`, part): hashes of each distinct key and of what remains of it without one or two characters."""
+    once = F.array_distinct(_without_one(F.col("name_key")))
+    twice = F.flatten(F.transform(F.col("__once"), _without_one))
+    parts = F.array_distinct(F.transform(F.concat(F.array("name_key"), F.col("__once"), twice), lambda t: F.xxhash64(t)))
+    return keys.select("name_key").distinct().withColumn("__once", once).select(F.col("name_key").alias(name), F.explode(parts).alias("part"))
+
+
+def near_name_candidates(resolved_with_branch: DataFrame, registry: DataFrame) -> DataFrame:
+    """Registry players whose name key is at most two edits from that of a projected player with a synthetic id.
+
+    Two texts within two edits become equal when up to two characters are left
+    out of each, so candidates meet in an equality join on such remainders, and
+    only they are measured. `same_position` tells whether any registry row of
+    the candidate has the projected position.
+    """
+    wanted = resolved_with_branch.where(F.col("id_branch") == "synthetic").select(
+        "sleeper_id", "name", "position", name_key(F.col("name")).alias("name_key")
+    ).where(F.col("name_key") != "")
+    known = registry.where(F.col("gsis_id").isNotNull() & F.col("display_name").isNotNull()).select(
+        F.col("gsis_id").alias("candidate"), "display_name", name_key(F.col("display_name")).alias("name_key")
+    )
+    near = (
+        _shortened(wanted, "name_key").join(_shortened(known, "near_key"), "part").select("name_key", "near_key").distinct()
+        .withColumn("distance", F.levenshtein("name_key", "near_key")).where(F.col("distance") <= 2)
+    )
+    best = (
+        wanted.join(near, "name_key").join(known.withColumnRenamed("name_key", "near_key"), "near_key")
+        .groupBy("sleeper_id", "candidate", "name", "position").agg(F.min(F.struct("distance", "display_name")).alias("best"))
+    )
+    played = registry.groupBy(F.col("gsis_id").alias("candidate")).agg(F.collect_set("position").alias("positions"))
+    return best.join(played, "candidate").select(
+        "sleeper_id", F.col("candidate").alias("gsis_id"), "name", F.col("best.display_name").alias("candidate_name"), "best.distance",
+        F.array_contains("positions", F.col("position")).alias("same_position"),
+    )
+
+
 # ---------------------------------------------------------------- identity clusters
 
 _ID_TYPES = ("gsis", "pfr", "sleeper", "espn", "yahoo")

@@ -266,3 +266,44 @@ WHERE season BETWEEN 2012 AND 2025 AND position IN ('WR', 'TE', 'RB')
   AND pfr_player_id NOT IN (SELECT pfr_id FROM player_registry WHERE gsis_id IS NOT NULL AND pfr_id IS NOT NULL)
 GROUP BY season, pfr_player_id, player, team
 """
+
+
+def play_production_reconcile(plays: DataFrame, production: DataFrame, seasons: Iterable[int] | None = ROUTE_SEASONS) -> DataFrame:
+    """Season targets and yards per receiver by `production` (see `receiving_production`) against the play-by-play.
+
+    Repeated plays count once, repeated stat lines as often as they landed, so
+    a positive gap shows production inflated by repeats. A side without the
+    player shows 0; production without a player id stays out.
+    """
+    targeted = (
+        in_seasons(plays, seasons).where(F.col("receiver_player_id").isNotNull())
+        # Copies agree in every column, so the few that are read tell them as well as whole rows.
+        .select("game_id", "play_id", "season", F.col("receiver_player_id").alias("player_id"), "complete_pass", "yards_gained").distinct()
+    )
+    by_play = targeted.groupBy("season", "player_id").agg(
+        F.count(F.lit(1)).alias("play_targets"), F.sum(F.when(F.col("complete_pass") == 1, F.col("yards_gained"))).alias("play_yards")
+    )
+    by_week = production.where(F.col("gsis_id").isNotNull()).select(
+        "season", F.col("gsis_id").alias("player_id"), F.col("targets").alias("weekly_targets"), F.col("receiving_yards").alias("weekly_yards")
+    )
+    both = by_play.join(by_week, ["season", "player_id"], "full").na.fill(0, ["play_targets", "play_yards", "weekly_targets", "weekly_yards"])
+    return both.select(
+        "season", "player_id",
+        "play_targets", "weekly_targets", (F.col("weekly_targets") - F.col("play_targets")).alias("target_gap"),
+        "play_yards", "weekly_yards", (F.col("weekly_yards") - F.col("play_yards")).alias("yard_gap"),
+    )
+
+
+PLAY_PRODUCTION_RECONCILE_SQL = f"""
+WITH p AS (
+  SELECT season, receiver_player_id AS player_id, count(*) AS n,
+         coalesce(sum(yards_gained) FILTER (WHERE complete_pass = 1), 0) AS yards
+  FROM (SELECT DISTINCT ON (game_id, play_id) * FROM plays)
+  WHERE receiver_player_id IS NOT NULL AND season BETWEEN 2012 AND 2025 GROUP BY ALL
+), w AS (SELECT * FROM ({RECEIVING_PRODUCTION_SQL}) WHERE gsis_id IS NOT NULL)
+SELECT coalesce(p.season, w.season) AS season, coalesce(player_id, gsis_id) AS player_id,
+       coalesce(n, 0) AS play_targets, coalesce(targets, 0) AS weekly_targets, coalesce(targets, 0) - coalesce(n, 0) AS target_gap,
+       coalesce(yards, 0) AS play_yards, coalesce(receiving_yards, 0) AS weekly_yards,
+       coalesce(receiving_yards, 0) - coalesce(yards, 0) AS yard_gap
+FROM p FULL JOIN w ON p.season = w.season AND player_id = gsis_id
+"""

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions.names import display_name
-from gridspark.functions.rounding import round_half_even
-from gridspark.functions.scoring import age_multiplier, fantasy_points, ppr_weight, price_tier
+from gridspark.functions.rounding import round_half_even, safe_ratio
+from gridspark.functions.scoring import age_band, age_multiplier, fantasy_points, ppr_weight, price_tier
 from gridspark.operators.landing import WEEKLY_KEY, latest_weekly_lines
 from gridspark.operators.ranking import global_row_number
-from gridspark.settings import DEFAULT_SETTINGS, LeagueSettings
+from gridspark.settings import DEFAULT_SETTINGS, MIN_ROUTES, LeagueSettings
 
 PROJECTION_COLUMNS = ["sleeper_id", "gsis_id", "name", "position", "team", "age", "proj_pts"]
 AUCTION_COLUMNS = [
@@ -235,3 +235,88 @@ def projection_accuracy(
         "sleeper_id", "gsis_id", "position", "proj_pts",
         actual.alias("actual_pts"), (actual - F.col("proj_pts")).alias("error"),
     )
+
+
+def draft_board(board: DataFrame, opportunity: DataFrame, production: DataFrame, routes: DataFrame, min_routes: int = MIN_ROUTES) -> DataFrame:
+    """The auction board with each player's figures of one season beside the price.
+
+    `opportunity`, `production` and `routes` hold that season's expected-points
+    rows, receiving production and estimated routes. Each is brought to one row
+    per player before it meets the board, so a traded player's production
+    counts once and no board row multiplies. Figures are null where the id has
+    none; `shared_id` marks ids that stand on several board rows.
+    """
+    scored = opportunity.groupBy("player_id").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("total_fantasy_points").alias("points"), F.sum("total_fantasy_points_exp").alias("expected")
+    )
+    received = production.select(F.col("gsis_id").alias("player_id"), "targets", "receiving_yards")
+    run = routes.groupBy(F.col("gsis_id").alias("player_id")).agg(F.sum("routes_est").alias("routes_est"))
+    shared = board.groupBy("player_id").agg((F.count(F.lit(1)) > 1).alias("shared_id"))
+    joined = board.join(shared, "player_id")
+    for figures in (scored, received, run):
+        joined = joined.join(figures, "player_id", "left")
+    enough = F.when(F.col("routes_est") >= min_routes, F.col("routes_est"))
+    return joined.select(
+        "player_id", "player_name", "rank", "position", "auction_value", "games", "points", "expected", "targets", "receiving_yards",
+        "routes_est", safe_ratio(F.col("receiving_yards"), enough, 3).alias("yprr_est"), "shared_id",
+    )
+
+
+def age_curve_from_history(weekly: DataFrame, registry: DataFrame, settings: LeagueSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """How league points per game change from one season to the next, per position and age band.
+
+    Each player with regular-season lines in two successive seasons is a pair,
+    banded by completed years on 1 September of the later one. `change` is the
+    pairs' summed points per game of the later season over those of the
+    earlier: above 1, players of that age still improve. Corrected lines count
+    in their latest version. Players whose position or birth date is unknown
+    or contradictory are left out.
+    """
+    people = registry.where(F.col("gsis_id").isNotNull()).groupBy(F.col("gsis_id").alias("player_id")).agg(
+        F.min("position").alias("position"), F.max("position").alias("__position"),
+        F.min("birth_date").alias("born"), F.max("birth_date").alias("__born"),
+    ).where((F.col("position") == F.col("__position")) & (F.col("born") == F.col("__born")) & F.col("position").isin(list(settings.skill_positions)))
+    lines = weekly.where((F.col("season_type") == "REG") & F.col("player_id").isNotNull() & ~F.isnan("fantasy_points"))
+    score = F.col("fantasy_points") + F.col("receptions") * ppr_weight(F.col("position"), settings)
+    # The following steps group by player and more, so they keep the join's partitioning.
+    player = ["player_id", "position", "born"]
+    weeks = (
+        lines.select("player_id", "season", "week", "ingested_at", "fantasy_points", "receptions").join(people, "player_id")
+        .groupBy(*player, "season", "week").agg(F.max(F.struct("ingested_at", score.alias("score")))["score"].alias("score"))
+    )
+    seasons = weeks.groupBy(*player, "season").agg(F.avg("score").alias("later"))
+    career = Window.partitionBy("player_id").orderBy("season")
+    pairs = seasons.select("*", F.lag("later").over(career).alias("earlier"), F.lag("season").over(career).alias("before")).where(
+        F.col("season") == F.col("before") + 1
+    )
+    had_birthday = F.date_format("born", "MMdd") <= "0901"
+    age = F.col("season") - F.year("born") - F.when(had_birthday, 0).otherwise(1)
+    return (
+        pairs.withColumn("age_to", age_band(F.col("position"), age, settings)["cutoff"].cast("int")).where(F.col("age_to").isNotNull())
+        .groupBy("position", "age_to")
+        .agg(F.count(F.lit(1)).alias("pairs"), (F.sum("later") / F.when(F.sum("earlier") > 0, F.sum("earlier"))).alias("change"))
+    )
+
+
+AGE_CURVE_FROM_HISTORY_SQL = """
+WITH people AS (
+  SELECT gsis_id, min(position) AS position, min(birth_date) AS born FROM player_registry WHERE gsis_id IS NOT NULL
+  GROUP BY gsis_id HAVING count(DISTINCT position) = 1 AND count(DISTINCT birth_date) = 1
+), scored AS (
+  SELECT player_id, people.position, born, season, week, ingested_at,
+         fantasy_points + receptions * CASE people.position WHEN 'QB' THEN 0 WHEN 'TE' THEN 1 ELSE 0.5 END AS score
+  FROM weekly_player_stats JOIN people ON player_id = gsis_id
+  WHERE season_type = 'REG' AND NOT isnan(fantasy_points) AND people.position IN ('QB', 'RB', 'WR', 'TE')
+), means AS (
+  SELECT player_id, position, born, season, avg(score) AS mean
+  FROM (SELECT DISTINCT ON (player_id, season, week) * FROM scored ORDER BY player_id, season, week, ingested_at DESC, score DESC)
+  GROUP BY ALL
+), pairs AS (
+  SELECT b.position, date_part('year', age(make_date(b.season, 9, 1), b.born)) AS age, a.mean AS earlier, b.mean AS later
+  FROM means a JOIN means b ON a.player_id = b.player_id AND b.season = a.season + 1
+)
+SELECT position, CAST(CASE WHEN age <= 23 THEN 23 WHEN age <= 26 THEN 26 WHEN age <= 28 THEN 28 WHEN age <= 30 THEN 30
+  WHEN age <= 32 THEN 32 ELSE 99 END AS INTEGER) AS age_to, count(*) AS pairs,
+  CASE WHEN sum(earlier) > 0 THEN sum(later) / sum(earlier) END AS change
+FROM pairs WHERE age <= 99 GROUP BY ALL
+"""

@@ -242,16 +242,41 @@ def merge_into(
         # Rows of a season go to few files; adaptive execution splits the seasons that are large.
         merged.hint("rebalance", SEASON).write.partitionBy(SEASON).parquet(path)
         for s in due:
-            folder = _quote(f"{path}/{SEASON}={'__HIVE_DEFAULT_PARTITION__' if s is None else s}")
-            if s in present:
-                spark.sql(f"ALTER TABLE {name} {_partition(s)} SET LOCATION {folder}")
-            else:
-                spark.sql(f"ALTER TABLE {name} ADD {_partition(s)} LOCATION {folder}")
+            _point_season(spark, name, s, path, s in present)
         spark.sql(f"REFRESH TABLE {name}")
     staging.drop(batch)
     return bool(due)
 
 
+def _point_season(spark: SparkSession, name: str, season: int | None, path: str, present: bool) -> None:
+    """Let a season of a partitioned table be what the version folder `path` holds of it."""
+    folder = _quote(f"{path}/{SEASON}={'__HIVE_DEFAULT_PARTITION__' if season is None else season}")
+    change = f"{_partition(season)} SET LOCATION" if present else f"ADD {_partition(season)} LOCATION"
+    spark.sql(f"ALTER TABLE {name} {change} {folder}")
+
+
+def replace_seasons(df: DataFrame, namespace: str, table: str, seasons: Iterable[int]) -> None:
+    """Make the rows of `df` all that a table stored by season holds for `seasons`.
+
+    A season that `df` lacks is emptied; seasons not asked for keep their
+    files. Every season changes at once for readers, one after the other, so a
+    run that stopped part-way is completed by running it again.
+    """
+    spark, name, seasons = df.sparkSession, qualified(namespace, table), sorted(set(seasons))
+    if not table_exists(spark, namespace, table):
+        _create_merged(spark, namespace, table, df.schema)
+    path = _new_version_path(spark, namespace, table)
+    df.where(F.col(SEASON).isin(seasons)).hint("rebalance", SEASON).write.partitionBy(SEASON).parquet(path)
+    written = {s for (s,) in spark.read.schema(df.schema).parquet(path).select(SEASON).distinct().collect()}
+    present = _seasons(spark, namespace, table)
+    for s in seasons:
+        if s in written:
+            _point_season(spark, name, s, path, s in present)
+        elif s in present:
+            spark.sql(f"ALTER TABLE {name} DROP {_partition(s)}")
+    spark.sql(f"REFRESH TABLE {name}")
+
+
 def _reached(committed: int | None, batch_id: int) -> bool:
     return committed is not None and committed >= batch_id
 

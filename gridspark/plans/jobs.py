@@ -8,6 +8,8 @@ resolve ids, rank or cluster run their first steps when they are called.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from gridspark.operators import curation, identity, landing, routes, seasonal, v
 from gridspark.session import Staging
 from gridspark.settings import CURRENT_SEASON, DEFAULT_SETTINGS, MIN_ROUTES, PROJECTION_SEASON, ROUTE_SEASONS
 from gridspark.sources import projections
-from gridspark.sources.landed import load, load_id_map, table_path
+from gridspark.sources.landed import in_seasons, load, load_id_map, table_path
 
 
 def team_dropbacks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,6 +64,11 @@ def unmatched_snap_players(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def play_production_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Season targets and yards by the stat lines against the play-by-play."""
+    return routes.play_production_reconcile(load(spark, base_dir, "plays"), receiving_production(spark, base_dir), ROUTE_SEASONS)
+
+
 # ------------------------------------------------------------------ curation
 
 def curate_players(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,17 +77,17 @@ def curate_players(spark: SparkSession, base_dir: str) -> DataFrame:
     return curation.curate_players(load(spark, base_dir, "player_registry"), id_map)
 
 
-def curate_weekly_stats(spark: SparkSession, base_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
+def curate_weekly_stats(spark: SparkSession, base_dir: str, season: int | Iterable[int] = CURRENT_SEASON) -> DataFrame:
     """Skill-position weekly lines of a season with a within-week positional rank."""
     return curation.curate_weekly_stats(load(spark, base_dir, "weekly_player_stats"), season)
 
 
-def curate_snap_counts(spark: SparkSession, base_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
+def curate_snap_counts(spark: SparkSession, base_dir: str, season: int | Iterable[int] = CURRENT_SEASON) -> DataFrame:
     """Skill-position snap counts of a season."""
     return curation.curate_snap_counts(load(spark, base_dir, "game_snaps"), season)
 
 
-def curate_tracking_stats(spark: SparkSession, base_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
+def curate_tracking_stats(spark: SparkSession, base_dir: str, season: int | Iterable[int] = CURRENT_SEASON) -> DataFrame:
     """The three tracking feeds of a season stacked, skill players only."""
     return curation.curate_tracking_stats(
         load(spark, base_dir, "tracking_passing"), load(spark, base_dir, "tracking_receiving"),
@@ -88,7 +95,7 @@ def curate_tracking_stats(spark: SparkSession, base_dir: str, season: int = CURR
     )
 
 
-def curate_opportunity(spark: SparkSession, base_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
+def curate_opportunity(spark: SparkSession, base_dir: str, season: int | Iterable[int] = CURRENT_SEASON) -> DataFrame:
     """Skill-position rows of the expected-points model output for a season."""
     return curation.curate_opportunity(load(spark, base_dir, "opportunity_weekly"), season)
 
@@ -248,6 +255,16 @@ def id_resolution_breakdown(spark: SparkSession, base_dir: str, season: int = PR
     return identity.id_resolution_breakdown(_resolved(spark, base_dir, season, with_branch=True))
 
 
+def resolved_id_audit(spark: SparkSession, base_dir: str, season: int = PROJECTION_SEASON) -> DataFrame:
+    """Resolved ids of projected players against the cross-platform id map."""
+    return identity.resolved_id_audit(_resolved(spark, base_dir, season, with_branch=True), load(spark, base_dir, "platform_ids"))
+
+
+def near_name_candidates(spark: SparkSession, base_dir: str, season: int = PROJECTION_SEASON) -> DataFrame:
+    """Registry players named nearly like a projected player without a real id."""
+    return identity.near_name_candidates(_resolved(spark, base_dir, season, with_branch=True), load(spark, base_dir, "player_registry"))
+
+
 def replacement_levels(spark: SparkSession, base_dir: str, season: int = PROJECTION_SEASON) -> DataFrame:
     return valuation.replacement_levels(valuation.with_dyn_val(_resolved(spark, base_dir, season)))
 
@@ -294,3 +311,21 @@ def projection_accuracy(spark: SparkSession, base_dir: str, season: int = CURREN
     return valuation.projection_accuracy(
         _resolved(spark, base_dir, season), load(spark, base_dir, "weekly_player_stats"), season
     )
+
+
+def draft_board(spark: SparkSession, base_dir: str, season: int = PROJECTION_SEASON) -> DataFrame:
+    """The auction board of a season with the figures of the season before."""
+    before = [season - 1]
+    return valuation.draft_board(
+        Staging(spark).write(auction_values(spark, base_dir, season)),
+        in_seasons(load(spark, base_dir, "opportunity_weekly"), before),
+        routes.receiving_production(load(spark, base_dir, "weekly_player_stats"), before),
+        routes.estimated_routes(
+            load(spark, base_dir, "game_snaps"), load(spark, base_dir, "plays"), load(spark, base_dir, "player_registry"), before
+        ),
+    )
+
+
+def age_curve_from_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change of scoring per game from one season to the next, by position and age band."""
+    return valuation.age_curve_from_history(load(spark, base_dir, "weekly_player_stats"), load(spark, base_dir, "player_registry"))

@@ -6,6 +6,8 @@
 * `auction_refresh` publishes the auction board in the valuation namespace.
 * `incremental_route_refresh` recomputes only the given seasons of the
   published route table and keeps every other season's rows.
+* `history_backfill` loads seasons of the curated tables into history tables
+  stored by season.
 
 Each returns the published row counts (or the table) read back from the
 catalog.
@@ -106,6 +108,28 @@ def incremental_route_refresh(
     return catalog.fresh_table(spark, namespace, ROUTE_TABLE)
 
 
+def history_backfill(spark: SparkSession, base_dir: str, namespace: str, seasons: Iterable[int] = ROUTE_SEASONS) -> DataFrame:
+    """Load seasons of the four season-keyed curated tables into their history tables.
+
+    Exactly the given seasons are replaced. Returns the rows that each table
+    then holds for each of them, 0 where there are none.
+    """
+    seasons = sorted(set(seasons))
+    tables = {
+        "player_stats_history": jobs.curate_weekly_stats(spark, base_dir, seasons),
+        "snap_counts_history": jobs.curate_snap_counts(spark, base_dir, seasons),
+        "nextgen_stats_history": jobs.curate_tracking_stats(spark, base_dir, seasons),
+        "ff_opportunity_history": jobs.curate_opportunity(spark, base_dir, seasons),
+    }
+    asked = spark.createDataFrame([(t, s) for t in tables for s in seasons], "table_name string, season int")
+    counts = asked.select("*", F.lit(0).cast("long").alias("rows"))
+    for table, df in tables.items():
+        catalog.replace_seasons(df, namespace, table, seasons)
+        held = catalog.fresh_table(spark, namespace, table).where(F.col("season").isin(seasons))
+        counts = counts.unionByName(held.groupBy("season").agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(table)))
+    return counts.groupBy("table_name", "season").agg(F.sum("rows").alias("row_count"))
+
+
 def merge_snap_batch(batch: DataFrame, namespace: str, table: str = "snap_counts_curated", batch_id: int | None = None) -> bool:
     """Merge landed snap rows into the curated snap table, one row per game and player.
 

@@ -102,3 +102,15 @@ def auction_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the auction board of the projection season into a new valuation namespace and read it back."""
     ns = catalog.fresh_namespace(spark, f"{NAMESPACE_PREFIX}_valuation")
     return pipelines.auction_refresh(spark, base_dir, ns)
+
+
+def draft_board(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the auction board with last season's figures into a new valuation namespace and read it back."""
+    ns = catalog.fresh_namespace(spark, f"{NAMESPACE_PREFIX}_valuation")
+    catalog.publish(jobs.draft_board(spark, base_dir), ns, "draft_board")
+    return catalog.fresh_table(spark, ns, "draft_board")
+
+
+def curated_history_backfill(spark: SparkSession, base_dir: str, seasons=ROUTE_SEASONS) -> DataFrame:
+    """Publish the curated tables of many seasons, stored by season; rows per table and season read back."""
+    return pipelines.history_backfill(spark, base_dir, catalog.fresh_namespace(spark, f"{NAMESPACE_PREFIX}_history"), seasons)

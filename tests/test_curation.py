@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridspark.operators import curation
 from gridspark.plans import jobs
@@ -75,3 +76,19 @@ def test_id_map_comes_from_its_copy_when_damaged_or_missing(spark, tmp_path):
     for primary in ("damaged.parquet", "missing.parquet"):
         (row,) = load_id_map(spark, str(tmp_path / primary), str(tmp_path / "map.csv")).collect()
         assert (row.mfl_id, row.gsis_id, row.sleeper_id, row.name, row.merge_name) == ("007", None, "NA", 'Lee, "Cy"\nJr.', " cy lee ")
+
+
+def test_id_map_copy_keeps_awkward_text(spark, scratch):
+    """Made-up values that CSV readers often change; only empty text comes back as null."""
+    values = ["007", "NA", "null", " outer ", 'a "quoted" one', "a,b", "two\nlines", "carriage\r\nreturn", "back\\slash", '\\"', "Žœ漢", "#5", "-", None, ""]
+    rows = [(f"{i:04}", v) for i, v in enumerate(values)]
+    ids = spark.createDataFrame(rows, "mfl_id string, gsis_id string")
+    whole = ids.select("*", *[F.lit(None).cast("string").alias(c) for c in ("sleeper_id", "espn_id", "yahoo_id", "pfr_id")],
+                       F.col("gsis_id").alias("name"), *[F.lit("x").alias(c) for c in ("merge_name", "position", "team")],
+                       F.lit("1999-12-31").cast("date").alias("birthdate"), F.lit(2025).alias("db_season"))
+    for quoted in (True, False):
+        copy = f"{scratch}/awkward_ids_{quoted}.csv"
+        whole.coalesce(1).write.csv(copy, header=True, quoteAll=quoted, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        back = load_id_map(spark, f"{scratch}/no_such_file.parquet", copy)
+        assert {(r.mfl_id, r.gsis_id, r.name) for r in back.collect()} == {(i, v or None, v or None) for i, v in rows}
+        assert back.where("birthdate = '1999-12-31' AND db_season = 2025 AND sleeper_id IS NULL").count() == len(rows)

@@ -140,3 +140,37 @@ def test_clusters_match_union_find_on_landed_tables(spark, odd):
     for n, (cid, size) in expected.items():
         t, v = n.split(":", 1)
         assert out[(t, v)] == (cid, size)
+
+
+def test_audit_tells_conflicts_from_replaceable_ids(spark):
+    resolved = spark.createDataFrame(
+        [("1", "A", "WR", "g1", "own"), ("2", "B", "WR", "g2", "name_match"), ("3", "C", "WR", "SL_3", "synthetic"),
+         ("4", "D", "WR", "", "own"), ("5", "E", "WR", "g5", "own"), ("6", "F", "WR", "g6", "own")],
+        "sleeper_id string, name string, position string, gsis_id string, id_branch string")
+    id_map = spark.createDataFrame(
+        [("1", "g1"), ("1", "g1"), ("1", ""), ("2", "g9"), ("3", "g3"), ("4", "g4"), ("5", "g5"), ("5", "g7"), ("6", None), (None, "g6")],
+        "sleeper_id string, gsis_id string")
+    found = {r.sleeper_id: (r.map_gsis_id, r.status) for r in identity.resolved_id_audit(resolved, id_map).collect()}
+    assert found == {"1": ("g1", "agrees"), "2": ("g9", "conflict"), "3": ("g3", "replaceable"),
+                     "4": ("g4", "replaceable"), "5": (None, "ambiguous"), "6": (None, "unmapped")}
+
+
+def test_near_names_match_a_comparison_of_all_names(spark):
+    """Invented names with edits at either end, accents, repeats and very short keys."""
+    names = ["Bo Sarn", "Bo Sarne", "Bo Tarn", "oB Sarn", "Bó Sárn", "Bó Sárm", "B", "", "Xy", "Bo  Sarn", "BO SARN", "Sarn Bo", "Bo Sarnett", "Q" * 60, "Q" * 58]
+    registry = spark.createDataFrame([(f"g{i % 13}", n, "WR" if i % 2 else None) for i, n in enumerate(names)] + [("g0", None, "WR"), (None, "Bo Sarn", "WR")],
+                                     "gsis_id string, display_name string, position string")
+    wanted = spark.createDataFrame([(str(i), n, "WR", "synthetic") for i, n in enumerate(names)] + [("own", "Bo Sarn", "WR", "own")],
+                                   "sleeper_id string, name string, position string, id_branch string")
+    key = lambda column: F.lower(F.trim(column))  # these names hold nothing else that a key leaves out
+    pairs = wanted.where("id_branch = 'synthetic' AND name <> ''").crossJoin(registry.where("gsis_id IS NOT NULL").withColumnRenamed("position", "p"))
+    expected = pairs.withColumn("d", F.levenshtein(key("name"), key("display_name"))).groupBy("sleeper_id", "gsis_id", "name").agg(
+        F.min(F.struct("d", "display_name")).alias("best"), F.coalesce(F.bool_or(F.col("p") == "WR"), F.lit(False)).alias("same")
+    )
+    best = pairs.withColumn("d", F.levenshtein(key("name"), key("display_name"))).where("d <= 2").groupBy("sleeper_id", "gsis_id", "name").agg(
+        F.min(F.struct("d", "display_name")).alias("best"))
+    expected = best.join(expected.select("sleeper_id", "gsis_id", "same"), ["sleeper_id", "gsis_id"]).select(
+        "sleeper_id", "gsis_id", "name", "best.display_name", "best.d", "same")
+    found = identity.near_name_candidates(wanted, registry)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    assert found.count() > 20
