@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import Column, SparkSession
@@ -30,6 +31,8 @@ ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 #: Resolved pre-tokens that a worker remembers between texts, at about 200 bytes each.
 REMEMBERED = 1 << 19
+#: Characters of text after which a group of texts is encoded together; a longer text is a group by itself or ends one.
+TOGETHER = 1 << 18
 
 
 def read_ranks(spark: SparkSession, path: str) -> bytes:
@@ -82,6 +85,7 @@ class ByteBPE:
         pairs = [line.split() for line in ranks.splitlines() if line.strip()]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.by_rank = pa.array(map(self.tokens.get, range(max(self.tokens) + 1)), pa.binary())
         words = list(self.ranks)
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
         self.slot = PerfectHash(hashes)
@@ -92,13 +96,16 @@ class ByteBPE:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; strings that look like special tokens are ordinary text."""
-        pieces = pre_tokens(text)
+        return self.encode_together([text])[0]
+
+    def encode_together(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text. New pre-tokens of all texts are looked up at once."""
+        pieces = [pre_tokens(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({p for p in pieces if p not in self.known})
-        if new:
-            self._resolve(new)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32)
+        if new := set().union(*pieces).difference(self.known):
+            self._resolve(list(new))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.int32) for p in pieces]
 
     def _resolve(self, pieces: list[str]) -> None:
         as_bytes = [p.encode() for p in pieces]
@@ -133,6 +140,17 @@ class ByteBPE:
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
+    def decode_rows(self, rows: pa.ListArray) -> pa.Array:
+        """The bytes of each row of ids; the tokens of all rows are put one after the other and cut where rows end."""
+        found = self.by_rank.take(rows.flatten())
+        if found.null_count:
+            raise ValueError("ids outside the vocabulary")
+        if not len(found):
+            return pa.array([b""] * len(rows), pa.binary())
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()])
+        cuts = np.frombuffer(found.buffers()[1], np.int32)[ends]
+        return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(cuts), found.buffers()[2]])
+
 
 @lru_cache(maxsize=2)
 def coder(ranks: bytes) -> ByteBPE:
@@ -145,11 +163,16 @@ def encode(text: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        bpe, ends, parts = coder(ranks), [0], []
+        bpe, parts, group, size = coder(ranks), [np.zeros(0, np.int32)], [], 0
         for text in texts:
-            parts.append(bpe.encode(text.as_py() or ""))
-            ends.append(ends[-1] + len(parts[-1]))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*parts, np.zeros(0, np.int32)])))
+            group.append(text.as_py() or "")
+            size += len(group[-1])
+            if size >= TOGETHER:
+                parts += bpe.encode_together(group)
+                group, size = [], 0
+        parts += bpe.encode_together(group)
+        ends = np.cumsum([len(part) for part in parts])  # the first part is empty
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
 
     return ids_of(text)
 
@@ -159,7 +182,6 @@ def decode(ids: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def bytes_of(rows: pa.Array) -> pa.Array:
-        bpe = coder(ranks)
-        return pa.array([bpe.decode(row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)) for row in rows], pa.binary())
+        return coder(ranks).decode_rows(rows)
 
     return bytes_of(ids)
