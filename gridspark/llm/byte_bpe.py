@@ -178,10 +178,11 @@ def encode(text: Column, ranks: bytes) -> Column:
 
 
 def decode(ids: Column, ranks: bytes) -> Column:
-    """binary: the bytes that the ids stand for. Ids outside the vocabulary are an error."""
+    """binary: the bytes that the ids stand for; none for null. Ids outside the vocabulary are an error."""
 
     @F.arrow_udf("binary")
     def bytes_of(rows: pa.Array) -> pa.Array:
         return coder(ranks).decode_rows(rows)
 
-    return bytes_of(ids)
+    # Without a step of Spark's own between them, Spark runs `encode` once for its ids and again inside `decode`.
+    return bytes_of(F.coalesce(ids, F.array().cast("array<int>")))

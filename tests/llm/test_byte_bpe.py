@@ -46,6 +46,20 @@ def test_corpus(spark, odd_corpus, ranks, reference):
         assert bytes(row["back"]) == (row["text"] or "").encode()
 
 
+def test_decoding_does_not_encode_again(spark, ranks):
+    texts = spark.createDataFrame([("a b",), (None,)], "text string")
+    encoded = texts.select(byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    both = encoded.select("ids", byte_bpe.decode(F.col("ids"), ranks).alias("back"))
+    steps = [line for line in both._jdf.queryExecution().executedPlan().toString().splitlines() if "ArrowEvalPython" in line]
+    assert sum(line.count("ids_of(") for line in steps) == 1
+    assert [bytes(row["back"]) for row in both.collect()] == [b"a b", b""]
+
+
+def test_null_ids_decode_to_no_bytes(spark, ranks):
+    ids = spark.createDataFrame([(None,), ([],)], "ids array<int>")
+    assert [bytes(row[0]) for row in ids.select(byte_bpe.decode(F.col("ids"), ranks)).collect()] == [b"", b""]
+
+
 @pytest.mark.parametrize("n", [0, 1, 5000])
 def test_perfect_hash_numbers_its_keys(n):
     keys = np.unique(np.random.default_rng(3).integers(0, 2**63, n).astype(np.uint64))
