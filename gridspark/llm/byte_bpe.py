@@ -107,6 +107,19 @@ class ByteBPE:
             self._resolve(list(new))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.int32) for p in pieces]
 
+    def encode_rows(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each row's text, none for null. Texts are encoded in groups of limited size."""
+        parts, group, size = [np.zeros(0, np.int32)], [], 0
+        for text in texts:
+            group.append(text.as_py() or "")
+            size += len(group[-1])
+            if size >= TOGETHER:
+                parts += self.encode_together(group)
+                group, size = [], 0
+        parts += self.encode_together(group)
+        ends = np.cumsum([len(part) for part in parts])  # the first part is empty
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
+
     def _resolve(self, pieces: list[str]) -> None:
         as_bytes = [p.encode() for p in pieces]
         slots = self.slot(np.array([xxhash.xxh64_intdigest(b) for b in as_bytes], np.uint64))
@@ -163,20 +176,25 @@ def encode(text: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        bpe, parts, group, size = coder(ranks), [np.zeros(0, np.int32)], [], 0
-        for text in texts:
-            group.append(text.as_py() or "")
-            size += len(group[-1])
-            if size >= TOGETHER:
-                parts += bpe.encode_together(group)
-                group, size = [], 0
-        parts += bpe.encode_together(group)
-        ends = np.cumsum([len(part) for part in parts])  # the first part is empty
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
+        return coder(ranks).encode_rows(texts)
 
     return ids_of(text)
 
 
+def encode_and_decode(text: Column, ranks: bytes) -> Column:
+    """struct<ids: array<int>, decoded: binary>: the ids as `encode` gives them and the bytes that they stand for.
+
+    One Python worker does both, so checking a corpus for losses needs no more memory than encoding it.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = coder(ranks).encode_rows(texts)
+        return pa.StructArray.from_arrays([ids, coder(ranks).decode_rows(ids)], ["ids", "decoded"])
+
+    return round_trip(text)
+
+
 def decode(ids: Column, ranks: bytes) -> Column:
     """binary: the bytes that the ids stand for; none for null. Ids outside the vocabulary are an error."""
 

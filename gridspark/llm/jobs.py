@@ -56,12 +56,10 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every text and the text decoded from them, as digests."""
-    ranks = tokenizer_ranks(spark)
-    encoded = table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), ranks).alias("decoded"))
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), sha256(F.array_join("ids", ",")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    found = byte_bpe.encode_and_decode(F.col("text"), tokenizer_ranks(spark))
+    return table(spark, folder, "documents").select("doc_id", found.alias("found")).select(
+        "doc_id", F.size("found.ids").cast("long").alias("n_tokens"), sha256(F.array_join("found.ids", ",")).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -40,8 +40,10 @@ def test_any_text(own, reference, text):
 def test_corpus(spark, odd_corpus, ranks, reference):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     assert byte_bpe.read_ranks(spark, path) == ranks
-    ids = byte_bpe.encode(F.col("text"), ranks)
-    for row in odd_corpus.select("text", ids.alias("ids")).withColumn("back", byte_bpe.decode(F.col("ids"), ranks)).collect():
+    ids, both = byte_bpe.encode(F.col("text"), ranks), byte_bpe.encode_and_decode(F.col("text"), ranks)
+    found = odd_corpus.select("text", ids.alias("ids"), both.alias("both"))
+    for row in found.withColumn("back", byte_bpe.decode(F.col("ids"), ranks)).collect():
+        assert row["both"]["ids"] == row["ids"] and row["both"]["decoded"] == row["back"]
         assert row["ids"] == reference.encode_ordinary(row["text"] or "")
         assert bytes(row["back"]) == (row["text"] or "").encode()
 
