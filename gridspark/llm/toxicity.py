@@ -1,7 +1,7 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over the terms that
-tell toxic and other examples apart. The examples lie in an inverted index
+Texts are compared by the cosine of their TF-IDF vectors over all words of the
+examples, each weighted by how well it tells toxic and other ones apart. The examples lie in an inverted index
 whose posting lists are cut into blocks with their highest weight: blocks that
 cannot reach the nearest examples found so far are skipped, and the result is
 exactly that of comparing with all. Neighbours vote with a weight that falls
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 #: Examples to a block of the index.
-BLOCK = 64
+BLOCK = 512
+#: A term that more than one example in so many has is kept as a whole column.
+COMMON = 16
 NEIGHBOURS = 15
 
 _NOT_IN_WORDS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -32,9 +34,19 @@ def terms_of(text: str | None) -> list[bytes]:
 
 
 class BlockMaxIndex:
-    """Exact nearest neighbours among sparse vectors of length one (or zero)."""
+    """Exact nearest neighbours among sparse vectors of length one (or zero).
+
+    Terms that more than one row in `COMMON` has are kept as whole columns,
+    which are summed for all rows at once; the blocks hold the other terms.
+    """
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_rows: int, n_terms: int):
+        common = np.bincount(terms, minlength=n_terms) > n_rows / COMMON
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        self.columns = np.zeros((common.sum(), n_rows))
+        whole = common[terms]
+        self.columns[self.column[terms[whole]], rows[whole]] = weights[whole]
+        rows, terms, weights = rows[~whole], terms[~whole], weights[~whole]
         order = np.lexsort((rows, terms))
         self.rows, terms, self.weights = rows[order], terms[order], weights[order]
         self.n_rows, self.n_blocks = n_rows, -(-n_rows // BLOCK)
@@ -53,10 +65,14 @@ class BlockMaxIndex:
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The `k` rows with the highest cosine above zero, and their cosines; of equal ones, the first rows."""
+        column = self.column[terms]
+        cosines = weights[column >= 0] @ self.columns[column[column >= 0]]
         first, last = self.term_at[terms], self.term_at[terms + 1]
         lists, weight = self._ranges(first, last), np.repeat(weights, last - first)
         bound = np.bincount(self.block[lists], self.top[lists] * weight, self.n_blocks)
-        cosines, best = np.zeros(self.n_rows), np.argsort(-bound, kind="stable")
+        if self.n_rows:
+            bound = bound + np.maximum.reduceat(cosines, np.arange(0, self.n_rows, BLOCK))
+        best = np.argsort(-bound, kind="stable")
         reach = 0.0
         for chosen in (best[:2], best[2:]):  # the most promising blocks set the bar for the rest
             due = np.zeros(self.n_blocks, bool)
@@ -67,8 +83,9 @@ class BlockMaxIndex:
             cosines += np.bincount(self.rows[at], self.weights[at] * np.repeat(weight[own], last - first), self.n_rows)
             if self.n_rows > k:
                 reach = np.partition(cosines, -k)[-k]
-        found = np.argsort(-np.round(cosines, 9), kind="stable")[:k]
-        found = found[cosines[found] > 0]
+        rounded = np.round(cosines, 9)
+        found = np.flatnonzero((cosines > 0) & (rounded >= (np.partition(rounded, -k)[-k] if self.n_rows > k else 0)))
+        found = found[np.argsort(-rounded[found], kind="stable")][:k]
         return found, cosines[found]
 
 
@@ -77,7 +94,7 @@ class ToxicityModel:
     """Examples, their index, and what a vote of the neighbours is worth."""
 
     terms: dict[bytes, int]
-    idf: np.ndarray
+    worth: np.ndarray
     ids: list
     labels: np.ndarray
     index: BlockMaxIndex
@@ -85,7 +102,7 @@ class ToxicityModel:
     rates: np.ndarray
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        return weigh([i for w in terms_of(text) if (i := self.terms.get(w)) is not None], self.idf)
+        return weigh([i for w in terms_of(text) if (i := self.terms.get(w)) is not None], self.worth)
 
     def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic neighbours, each weighted by its closeness; -1 for a text that no example is near to."""
@@ -95,10 +112,10 @@ class ToxicityModel:
         return float(self.rates[np.searchsorted(self.steps, vote, side="right") - 1])
 
 
-def weigh(found: list[int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct terms and their weights, (1 + log frequency) x IDF, scaled to length one."""
+def weigh(found: list[int] | np.ndarray, worth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct terms and their weights, (1 + log frequency) x worth, scaled to length one."""
     terms, counts = np.unique(np.array(found, np.int64), return_counts=True)
-    weights = (1 + np.log(counts)) * idf[terms]
+    weights = (1 + np.log(counts)) * worth[terms]
     return terms, weights / max(np.sqrt((weights**2).sum()), 1e-12)
 
 
@@ -127,75 +144,76 @@ def document_counts(docs: DataFrame, terms: list[bytes], text_col: str) -> tuple
             with_term[-1] += batch.num_rows
             for text in batch.column(0):
                 with_term[[number[t] for t in number.keys() & set(terms_of(text.as_py()))]] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(with_term))), pa.array(with_term)], ["term", "docs"])
+        seen = np.flatnonzero(with_term)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(with_term[seen])], ["term", "docs"])
 
     totals = np.zeros(len(terms) + 1, np.int64)
-    for row in docs.select(text_col).mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).collect():
-        totals[row["term"]] = row["docs"]
+    found = docs.select(text_col).mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+    totals[found["term"].to_numpy()] = found["docs"].to_numpy()
     return int(totals[-1]), totals[:-1]
 
 
-def telling_terms(examples: list[tuple[list[bytes], bool]], max_terms: int, min_z: float, min_examples: int) -> list[bytes]:
-    """The terms whose share of examples differs most between toxic and other ones, by `min_z` standard errors at least.
+def tell_apart(examples: list[np.ndarray], toxic: np.ndarray, n_terms: int) -> np.ndarray:
+    """How far each term's shares of toxic and of other examples differ, in standard errors.
 
     An example counts for a term only where the term has neighbours that no
-    earlier example had around it. Copies of a text therefore count once, and
-    words that merely stand in a much-copied toxic text tell nothing.
+    earlier example had around it, so copies of a text count once. A term that
+    several examples have in one and the same passage only gets 0: it would
+    fill the nearest examples with copies of a single text.
     """
-    n = np.array([sum(not toxic for _, toxic in examples), sum(toxic for _, toxic in examples)]) + 1
-
-    def chosen(counts: dict[bytes, list[int]]) -> dict[bytes, float]:
-        out = {}
-        for term, (other, toxic) in counts.items():
-            share = (other + toxic + 1) / n.sum()
-            z = abs(toxic / n[1] - other / n[0]) / np.sqrt(share * (1 - share) * (1 / n).sum() + 1e-12)
-            if other + toxic >= min_examples and z >= min_z:
-                out[term] = z
-        return out
-
-    counts: dict[bytes, list[int]] = {}
-    for words, toxic in examples:
-        for term in set(words):
-            counts.setdefault(term, [0, 0])[toxic] += 1
-    around: dict[bytes, set] = {term: set() for term in chosen(counts)}
-    counts = {term: [0, 0] for term in around}
-    for words, toxic in examples:
-        new = set()
-        for before, term, after in zip([b"", *words], words, [*words[1:], b""]):
-            if term in around and (before, after) not in around[term]:
-                around[term].add((before, after))
-                new.add(term)
-        for term in new:
-            counts[term][toxic] += 1
-    z = chosen(counts)
-    return sorted(z, key=lambda t: (-z[t], t))[:max_terms]
+    if not n_terms:
+        return np.zeros(0)
+    sizes = [len(words) for words in examples]
+    example = np.repeat(np.arange(len(examples)), sizes)
+    gap = np.array([-1], np.int32)
+    padded = np.concatenate([gap, *(part for words in examples for part in (words, gap))])
+    at = np.arange(len(example)) + example + 1
+    term, before, after = padded[at], padded[at - 1], padded[at + 1]
+    order = np.lexsort((example, after, before, term))
+    passages = np.stack((term, before, after))[:, order]
+    new = order[np.append(True, (passages[:, 1:] != passages[:, :-1]).any(axis=0))]
+    pairs = lambda of: np.divmod(np.unique(term[of].astype(np.int64) * len(examples) + example[of]), len(examples))
+    holders = np.bincount(pairs(slice(None))[0], minlength=n_terms)
+    counted, by = pairs(new)
+    texts, in_toxic = np.bincount(counted, minlength=n_terms), np.bincount(counted, toxic[by], n_terms)
+    n_toxic, n_other = toxic.sum() + 1, len(toxic) - toxic.sum() + 1
+    share = (texts + 1) / (n_toxic + n_other)
+    z = np.abs(in_toxic / n_toxic - (texts - in_toxic) / n_other) / np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_other) + 1e-12)
+    return np.where((np.bincount(term[new], minlength=n_terms) == 1) & (holders > 1), 0, z)
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    max_examples: int = 6000, max_terms: int = 1000, min_z: float = 5.0, min_examples: int = 8,
+    max_examples: int = 6000,
 ) -> ToxicityModel:
-    """Choose examples and terms, and calibrate the vote.
+    """Choose examples, weigh their words, and calibrate the vote.
 
     The examples are at most `max_examples` labelled texts, the same at every
-    run; the bound keeps the index below a few MB on every worker. For the
-    terms see `telling_terms`; their IDF is counted over all documents. Each
+    run; the bound keeps the index below about 100 MB on every worker. A word
+    is worth its IDF, counted over all documents, times `tell_apart`. Each
     example's own vote, taken from the others, sets what a vote is worth. Null
     ids and labels are ignored; without labels every text scores 0.5.
     """
     known = labels.select(F.col(id_col).alias("__id"), F.col(label_col).alias("__label"))
     known = known.where("__id is not null and __label is not null").dropDuplicates(["__id"]).orderBy(F.xxhash64("__id"), "__id").limit(max_examples)
     found = docs.join(F.broadcast(known), docs[id_col] == known["__id"]).select("__id", "__label", F.col(text_col).alias("__text"))
-    examples = sorted(((r["__id"], r["__label"] == 1, terms_of(r["__text"])) for r in found.toLocalIterator()), key=lambda e: e[:2])
-    terms = telling_terms([(words, toxic) for _, toxic, words in examples], max_terms, min_z, min_examples)
+    number: dict[bytes, int] = {}
+    numbered = lambda text: np.array([number.setdefault(w, len(number)) for w in terms_of(text)], np.int32)
+    examples = sorted(((r["__id"], r["__label"] == 1, numbered(r["__text"])) for r in found.toLocalIterator()), key=lambda e: e[:2])
+    labelled = np.array([toxic for _, toxic, _ in examples], float)
+    apart = tell_apart([words for _, _, words in examples], labelled, len(number))
+    terms = sorted(t for t, i in number.items() if apart[i] > 0)
+    kept = np.array([number[t] for t in terms], np.int64)
+    place = np.full(len(number), -1)
+    place[kept] = np.arange(len(kept))
+    number = {t: i for i, t in enumerate(terms)}
     total, with_term = document_counts(docs, terms, text_col)
-    number, idf = {t: i for i, t in enumerate(terms)}, np.log((total + 1) / (with_term + 1)) + 1
-    vectors = [weigh([number[w] for w in words if w in number], idf) for _, _, words in examples]
+    worth = (np.log((total + 1) / (with_term + 1)) + 1) * apart[kept]
+    vectors = [weigh(own[own >= 0], worth) for own in (place[words] for _, _, words in examples)]
     rows = np.repeat(np.arange(len(examples)), [len(t) for t, _ in vectors])
     flat = [np.concatenate([*(v[part] for v in vectors), np.zeros(0, kind)]) for part, kind in enumerate((np.int64, float))]
-    labelled = np.array([toxic for _, toxic, _ in examples], float)
     index = BlockMaxIndex(rows, *flat, len(examples), len(terms))
-    model = ToxicityModel(number, idf, [e[0] for e in examples], labelled, index, np.array([-np.inf]), np.array([0.5]))
+    model = ToxicityModel(number, worth, [e[0] for e in examples], labelled, index, np.array([-np.inf]), np.array([0.5]))
     votes = []
     for i, (own, weights) in enumerate(vectors):
         near, cosines = index.nearest(own, weights, NEIGHBOURS + 1)

@@ -24,6 +24,19 @@ def test_nearest_is_exact():
         assert np.allclose(vectors[found] @ vector, cosines)
 
 
+def test_nearest_is_exact_for_rare_terms():
+    rng = np.random.default_rng(5)
+    vectors = np.where(rng.random((3000, 300)) < np.where(np.arange(300) < 20, 0.2, 0.02), rng.random((3000, 300)), 0)
+    vectors /= np.maximum(np.sqrt((vectors**2).sum(1, keepdims=True)), 1e-12)
+    rows, terms = np.nonzero(vectors)
+    index = toxicity.BlockMaxIndex(rows, terms, vectors[rows, terms], 3000, 300)
+    for vector in vectors[:200]:
+        own = np.flatnonzero(vector)
+        found, cosines = index.nearest(own, vector[own], 9)
+        assert np.allclose(cosines, np.sort(vectors @ vector)[::-1][:9])
+        assert np.allclose(vectors[found] @ vector, cosines)
+
+
 def test_calibration_never_falls():
     steps, rates = toxicity.monotone_rates(np.array([0.1, 0.2, 0.3, 0.9]), np.array([0, 1, 0, 1]))
     assert (np.diff(rates) > 0).all() and steps[0] == -np.inf
@@ -45,6 +58,17 @@ def test_insults_are_found_and_copies_mislead_nobody(make_docs, spark):
     assert scored[1]["t"]["evidence"][0]["toxic"] == 1
 
 
+def test_rare_insults_are_found(make_docs, spark):
+    rng = random.Random(8)
+    clean = lambda: [f"w{rng.randrange(500)}" for _ in range(40)]
+    toxic = lambda i: " ".join([*clean(), *(f"insult{(i + k) % 40}" for k in range(4))])  # each in four labelled texts
+    docs = make_docs([*(" ".join(clean()) for _ in range(200)), *(toxic(i) for i in range(40)), *(toxic(i) for i in range(0, 40, 4)), " ".join(clean())])
+    labels = spark.createDataFrame([(i, int(i >= 200)) for i in range(240)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    scored = docs.where("doc_id >= 240").select("doc_id", toxicity.toxicity(F.col("text"), model)["score"].alias("s")).orderBy("doc_id").collect()
+    assert [r["s"] >= 0.5 for r in scored] == [True] * 10 + [False]
+
+
 def test_without_labels(make_docs, spark):
     docs = make_docs(["a", None])
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
