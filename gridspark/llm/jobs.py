@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm import byte_bpe, decontaminate, line_dedup, quality, simhash, suffix_dedup, toxicity, url_filter
+from gridspark.llm import byte_bpe, decontaminate, line_dedup, prefix_trie, quality, simhash, suffix_dedup, toxicity, url_filter
 from gridspark.llm.exact_dedup import DigestIndex
 
 #: Rank file of the multilingual vocabulary, in the folder that TOKENIZER_DIR names.
@@ -102,3 +102,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block for each page, by the longest rule that fits its URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every shared or single opening of the conversations, with the bytes that a cache of openings saves."""
+    trie = prefix_trie.prefix_trie(turns, conversations)
+    found = trie.nodes.withColumnRenamed("saved_bytes", "saved_tokens").join(
+        prefix_trie.end_digests(trie.ends), ["conv_id", "depth"], "left"
+    )
+    return found.withColumn("ends_sha256", F.coalesce("ends_sha256", sha256(F.lit(""))))
