@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm import byte_bpe, decontaminate, line_dedup, prefix_trie, quality, simhash, suffix_dedup, toxicity, url_filter
+from gridspark.llm import byte_bpe, decontaminate, line_dedup, phrases, prefix_trie, quality, simhash, suffix_dedup, toxicity, url_filter
 from gridspark.llm.exact_dedup import DigestIndex
 
 #: Rank file of the multilingual vocabulary, in the folder that TOKENIZER_DIR names.
@@ -111,3 +111,8 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
         prefix_trie.end_digests(trie.ends), ["conv_id", "depth"], "left"
     )
     return found.withColumn("ends_sha256", F.coalesce("ends_sha256", sha256(F.lit(""))))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words in each language."""
+    return phrases.collocations(table(spark, folder, "documents"), min_count=10, top=2000, covered_percent=50)
