@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm import byte_bpe, decontaminate, line_dedup, phrases, prefix_trie, quality, simhash, suffix_dedup, toxicity, url_filter
+from gridspark.llm import byte_bpe, decontaminate, line_dedup, phrases, prefix_trie, quality, secret_scan, simhash, suffix_dedup, toxicity, url_filter
 from gridspark.llm.exact_dedup import DigestIndex
 
 #: Rank file of the multilingual vocabulary, in the folder that TOKENIZER_DIR names.
@@ -116,3 +116,13 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest phrases of two and three words in each language."""
     return phrases.collocations(table(spark, folder, "documents"), min_count=10, top=2000, covered_percent=50)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets stand in each document; the digest covers the spans of known forms only."""
+    docs = table(spark, folder, "documents")
+    found = docs.select("doc_id", secret_scan.secrets(F.col("text"), secret_scan.identifier_dictionary(docs)).alias("found"))
+    known = F.filter("found", lambda s: s["kind"] != secret_scan.NOVEL)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.FORMS]
+    return found.select("doc_id", *counts, sha256(listed(known)).alias("base_sha256"), listed(F.col("found")).alias("spans"))
