@@ -35,7 +35,8 @@ from gridspark.session import Staging
 
 #: Bits of a filter for each phrase in it, and at most.
 BITS_PER_PHRASE, MAX_BITS = 16, 2**26
-BLOCK_BYTES = 2**20
+#: Bytes of a text that are split into words at a time, and words that a task numbers before it counts their phrases.
+BLOCK_BYTES, WORDS_HELD = 2**20, 2**21
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _ONE_END = bytes.maketrans(_ENDS, b"." * len(_ENDS))
@@ -85,6 +86,19 @@ class _Filter:
         return found
 
 
+class _Sequences:
+    """Words of a language by number, with 0 between pieces."""
+
+    def __init__(self):
+        self.numbers, self.parts, self.words = defaultdict(), [], 0
+        self.numbers.default_factory = self.numbers.__len__
+        self.numbers[b"."]
+
+    def add(self, said: list[bytes]) -> None:
+        self.parts += [np.fromiter(map(self.numbers.__getitem__, said), np.int64, len(said)), np.zeros(1, np.int64)]
+        self.words += len(said) + 1
+
+
 def _joined(words: pa.Array, columns: list[np.ndarray]) -> pa.Array:
     parts = [words.take(pa.array(c)) for c in columns]
     return parts[0] if len(parts) == 1 else pc.binary_join_element_wise(*parts, b" ")
@@ -119,23 +133,25 @@ def count_phrases(texts: DataFrame, size: int, frontier: DataFrame | None = None
     known = _Filter(frontier) if frontier else None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = defaultdict(_Sequences)
         for batch in batches:
-            vocabulary, sequences = {}, defaultdict(list)
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-                if lang not in vocabulary:
-                    vocabulary[lang] = defaultdict()
-                    vocabulary[lang].default_factory = vocabulary[lang].__len__
-                number = vocabulary[lang].__getitem__
-                number(b".")  # the end of a piece is word 0
+                tail = []
                 for block in _blocks(text.as_py() or b""):
-                    said = block.lower().translate(_ONE_END).replace(b".", b" . ").split()
-                    sequences[lang].append(np.fromiter(map(number, said), np.int64, len(said)))
-                sequences[lang].append(np.zeros(size, np.int64))
-            for lang, parts in sequences.items():
-                found, counts = _count(lang, np.concatenate(parts), pa.array(vocabulary[lang], pa.binary()), size, known)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(found), pa.string()), found.view(pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "n"]
-                )
+                    said = tail + block.lower().translate(_ONE_END).replace(b".", b" . ").split()
+                    tail = said[len(said) - size + 1 :]  # phrases that reach into the next block
+                    held[lang].add(said)
+                    if sum(s.words for s in held.values()) >= WORDS_HELD:
+                        yield from counts(held)
+                        held.clear()
+        yield from counts(held)
+
+    def counts(held: dict[str, _Sequences]) -> Iterator[pa.RecordBatch]:
+        for lang, said in held.items():
+            found, n = _count(lang, np.concatenate(said.parts), pa.array(said.numbers, pa.binary()), size, known)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(found), pa.string()), found.view(pa.string()), pa.array(n, pa.int64())], ["lang", "phrase", "n"]
+            )
 
     counted = texts.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(count, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))

@@ -20,6 +20,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.session import Staging
+
 #: Forms that are always reported, in the order of their names in results: pattern, the group that must be long enough, its least length.
 FORMS = {
     "assign": (re.compile(
@@ -53,7 +55,7 @@ _SPANS = "array<struct<kind: string, start: int, end: int, novelty: double>>"
 def identifier_dictionary(docs: DataFrame, text_col: str = "text") -> bytes:
     """The identifiers that most documents have, the most frequent last, where references to them are shortest.
 
-    All documents are counted; the dictionary holds what fits into DICTIONARY_BYTES.
+    All documents are counted; only words that fit into DICTIONARY_BYTES leave Spark.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,8 +66,12 @@ def identifier_dictionary(docs: DataFrame, text_col: str = "text") -> bytes:
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
     words = docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    most = words.orderBy(F.desc("n"), "word").limit(DICTIONARY_BYTES // 6).collect()
-    listed = "\n".join([r["word"] for r in reversed(most)] + list(SENSITIVE))
+    # Steps of a twelfth of a doubling: few enough to add up here, and fine enough to fill the dictionary.
+    words = Staging(docs.sparkSession).write(words.withColumn("step", F.floor(12 * F.log2("n"))))
+    steps = words.groupBy("step").agg(F.sum(F.length("word") + 1).alias("bytes")).orderBy(F.desc("step")).collect()
+    fitting = [r["step"] for r, total in zip(steps, accumulate(r["bytes"] for r in steps)) if total <= DICTIONARY_BYTES]
+    most = words.where(F.col("step") >= min(fitting)).orderBy("n", "word").collect() if fitting else []
+    listed = "\n".join([r["word"] for r in most] + list(SENSITIVE))
     return listed.encode()[-DICTIONARY_BYTES:]
 
 

@@ -46,6 +46,7 @@ def check(docs, min_count, top):
 @pytest.mark.parametrize("top", [3, 40, 5000])
 def test_random_texts(spark, top, monkeypatch):
     monkeypatch.setattr(phrases, "BLOCK_BYTES", 50)
+    monkeypatch.setattr(phrases, "WORDS_HELD", 100)
     rng = random.Random(top)
     words = ["new", "York", "CITY", "é", "É", "a\xa0b", "the", "of", "in", "x.", ",y", "z\n", "w\t"]
     weights = [rng.random() ** 3 for _ in words]

@@ -45,7 +45,8 @@ def test_known_forms(make_docs):
 
 def test_novel_strings(spark, make_docs, corpus):
     rng = random.Random(8)
-    dictionary = secret_scan.identifier_dictionary(corpus)
+    code = "load settings from the server config; parser and reader return a signature for each function"
+    dictionary = secret_scan.identifier_dictionary(corpus.select("text").union(make_docs([code] * 50).select("text")))
     random_strings = [base64.b64encode(rng.randbytes(17)).decode()[:-1] + "7" for _ in range(200)]
     texts = [f"Connect to the server, then send the header\nAuthorization: Bearer {s}\nand wait for the response." for s in random_strings]
     plain = ["passwords are set in config/server/settings_v2_server_config", "the token parser reads parser_token_reader_token_2 first",
