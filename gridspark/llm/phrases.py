@@ -23,6 +23,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -90,8 +91,7 @@ class _Sequences:
     """Words of a language by number, with 0 between pieces."""
 
     def __init__(self):
-        self.numbers, self.parts, self.words = defaultdict(), [], 0
-        self.numbers.default_factory = self.numbers.__len__
+        self.numbers, self.parts, self.words = defaultdict(count().__next__), [], 0
         self.numbers[b"."]
 
     def add(self, said: list[bytes]) -> None:
@@ -132,7 +132,7 @@ def count_phrases(texts: DataFrame, size: int, frontier: DataFrame | None = None
     """
     known = _Filter(frontier) if frontier else None
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = defaultdict(_Sequences)
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
@@ -153,7 +153,7 @@ def count_phrases(texts: DataFrame, size: int, frontier: DataFrame | None = None
                 [pa.array([lang] * len(found), pa.string()), found.view(pa.string()), pa.array(n, pa.int64())], ["lang", "phrase", "n"]
             )
 
-    counted = texts.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(count, "lang string, phrase string, n long")
+    counted = texts.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(tally, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 

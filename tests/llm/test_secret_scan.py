@@ -50,7 +50,7 @@ def test_novel_strings(spark, make_docs, corpus):
     random_strings = [base64.b64encode(rng.randbytes(17)).decode()[:-1] + "7" for _ in range(200)]
     texts = [f"Connect to the server, then send the header\nAuthorization: Bearer {s}\nand wait for the response." for s in random_strings]
     plain = ["passwords are set in config/server/settings_v2_server_config", "the token parser reads parser_token_reader_token_2 first",
-             "a secret\nabcdefgh12345678XYZ on the next line", "no announcement: Zx81kQmP04vvTr9s", "token 111111111111111111111111",
+             "a secret\nabcdefgh12345678XYZ on the next line", "no announcement: Zx81kQmP04vvTr9s", "token 1111-1111-1111-1111-1111",
              "the signature of the function signature_function_signature2 is short"]
     found = spans(make_docs(texts + plain), dictionary)
     at = texts[0].index(random_strings[0])
