@@ -8,15 +8,13 @@ helpers here rank without that:
   distinct values per group (partially aggregated on the map side), numbers
   only those distinct values and joins the rank back on (group, value). The
   per-group window sees one row per distinct value, not one per input row.
-* `global_row_number` numbers a whole table 1..n in a total order by cutting
-  the key space into balanced buckets at sampled boundaries, numbering rows
-  within each bucket and adding the bucket's offset (a running sum over the
-  bucket counts).
+* `global_row_number` numbers a whole table 1..n in a total order: Spark
+  partitions it by ranges of the order, rows are numbered within each partition
+  and the sizes of the partitions before are added.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,22 +63,9 @@ def competition_rank_desc(
     return keyed.join(ranks.select(*keep), [*group_cols, _VALUE], "left").drop(_VALUE)
 
 
-def _sort_key(order: Sequence[tuple[str, bool]]) -> Column:
-    """A struct whose ascending order is the requested order (descending numerics are negated)."""
-    fields = []
-    for i, (name, ascending) in enumerate(order):
-        value = F.col(name) if ascending else -F.col(name)
-        fields.append(value.alias(f"k{i}"))
-    return F.struct(*fields)
-
-
-def _bucket_tree(key: Column, bounds: list[tuple], lo: int, hi: int) -> Column:
-    """Balanced `when` tree: the number of boundaries in bounds[lo:hi] that are <= key, plus lo."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    bound = F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(bounds[mid])])
-    return F.when(key < bound, _bucket_tree(key, bounds, lo, mid)).otherwise(_bucket_tree(key, bounds, mid + 1, hi))
+def sort_columns(order: Sequence[tuple[str, bool]]) -> list[Column]:
+    """Sort expressions of (column name, ascending) pairs."""
+    return [F.asc(name) if ascending else F.desc(name) for name, ascending in order]
 
 
 def global_row_number(
@@ -89,50 +74,58 @@ def global_row_number(
     rank_col: str,
     group_col: str | None = None,
     group_rank_col: str | None = None,
-    rows_per_bucket: int = 50_000,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Number all rows 1..n by `order` (pairs of column name and ascending flag).
 
     The order should be total (end with a unique column); rows equal on every
-    order column are numbered in an arbitrary but valid order. Descending
-    columns must be numeric and non-null.
+    order column are numbered in an arbitrary but valid order. Nulls come first
+    where a column ascends, last where it descends.
 
     With `group_col`, `group_rank_col` also numbers rows 1..m within each value
     of `group_col` in the same order, in the same pass. The group column must
-    have few distinct values (positions, say), as it is counted per bucket.
+    have few distinct values (positions, say), as it is counted per partition.
 
-    Two small actions run while planning: a row count and a sample of at most
-    ~20 keys per bucket, from which the boundaries are
-    taken. The input is read by both actions and by the numbering, so it is
-    written to the shared folder once. The numbering itself is one shuffle of
-    the rows into balanced buckets, whose number grows with the rows.
+    The rows are shuffled once, into ranges of the order, and written to the
+    shared folder with the number of their partition. `partitions` sets how
+    many there are; by default Spark fits them to the size of the rows.
     """
-    key = _sort_key(order)
-    df = Staging(df.sparkSession).write(df)
-    n = df.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    bounds: list[tuple] = []
-    if buckets > 1:
-        fraction = min(1.0, 20.0 * buckets / n)
-        sample = [tuple(r[0]) for r in df.sample(fraction=fraction, seed=17).select(key.alias("k")).collect()]
-        sample.sort()
-        step = len(sample) / buckets
-        bounds = sorted({sample[int(step * i)] for i in range(1, buckets) if int(step * i) < len(sample)})
-    bucketed = df.withColumn(_BUCKET, _bucket_tree(key, bounds, 0, len(bounds)))
-    sort_cols = [F.col(name).asc() if ascending else F.col(name).desc() for name, ascending in order]
+    by = sort_columns(order)
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *by)
+    placed = Staging(df.sparkSession).write(ranged.withColumn(_BUCKET, F.spark_partition_id()))
     groups = [group_col] if group_col else []
-    sizes = bucketed.groupBy(_BUCKET, *groups).agg(F.count(F.lit(1)).alias(_COUNT))
-    before = Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    group_offsets = sizes.select(_BUCKET, *groups, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias("__group_offset"))
-    bucket_sizes = sizes.groupBy(_BUCKET).agg(F.sum(_COUNT).alias(_COUNT))
-    all_before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_sizes.select(_BUCKET, F.coalesce(F.sum(_COUNT).over(all_before), F.lit(0)).alias(_OFFSET))
-    out = bucketed.join(offsets, _BUCKET).withColumn(
-        rank_col, (F.col(_OFFSET) + F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*sort_cols))).cast("long")
+    sizes = placed.groupBy(_BUCKET, *groups).agg(F.count(F.lit(1)).alias(_COUNT))
+    # One row for each partition and group.
+    before = lambda window: F.coalesce(F.sum(_COUNT).over(window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = sizes.groupBy(_BUCKET).agg(F.sum(_COUNT).alias(_COUNT)).select(_BUCKET, before(Window.partitionBy()).alias(_OFFSET))
+    out = placed.join(offsets, _BUCKET).withColumn(
+        rank_col, (F.col(_OFFSET) + F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*by))).cast("long")
     )
     if group_col:
-        within = Window.partitionBy(_BUCKET, group_col).orderBy(*sort_cols)
-        out = out.join(group_offsets, [_BUCKET, group_col]).withColumn(
+        within = Window.partitionBy(_BUCKET, group_col).orderBy(*by)
+        earlier = before(Window.partitionBy(group_col)).alias("__group_offset")
+        group_offsets = sizes.select(F.col(_BUCKET).alias("__in"), F.col(group_col).alias("__of"), earlier)
+        out = out.join(group_offsets, (F.col(_BUCKET) == F.col("__in")) & F.col(group_col).eqNullSafe(F.col("__of"))).withColumn(
             group_rank_col, (F.col("__group_offset") + F.row_number().over(within)).cast("int")
-        ).drop("__group_offset")
+        ).drop("__group_offset", "__in", "__of")
     return out.drop(_BUCKET, _OFFSET)
+
+
+def in_ordered_files(df: DataFrame, order: Sequence[tuple[str, bool]], apart: str | None = None, rows_per_file: int = 1_000_000) -> DataFrame:
+    """The rows of `df` partitioned so that a write stores them in `order`, one range of it to a file.
+
+    With `apart`, which must be the first column of the order and have few
+    distinct values, no file holds two values of that column. A value then has
+    one file for each `rows_per_file` rows.
+    """
+    if not apart:
+        by = sort_columns(order)
+        return df.repartitionByRange(*by).sortWithinPartitions(*by)
+    numbered = global_row_number(df, order, "__place", apart, "__within")
+    sizes = numbered.groupBy(F.col(apart).alias("__apart")).agg(F.min("__place").alias("__first"), F.ceil(F.count(F.lit(1)) / rows_per_file).alias("__files"))
+    earlier = Window.partitionBy().orderBy("__first").rowsBetween(Window.unboundedPreceding, -1)  # one row for each value
+    starts = sizes.select("__apart", "__files", F.coalesce(F.sum("__files").over(earlier), F.lit(0)).alias("__start"))
+    file = F.col("__start") + F.floor((F.col("__within") - 1) / rows_per_file)
+    files = sizes.agg(F.sum("__files")).first()[0] or 1
+    stored = numbered.join(starts, F.col(apart).eqNullSafe(F.col("__apart"))).repartitionById(files, file.cast("int"))
+    return stored.sortWithinPartitions("__place").select(*df.columns)

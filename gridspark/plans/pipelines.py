@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from gridspark.plans import catalog, jobs
 from gridspark.operators import landing
+from gridspark.operators.ranking import in_ordered_files
 from gridspark.settings import CURRENT_SEASON, MIN_ROUTES, PROJECTION_SEASON, ROUTE_SEASONS, ROUTE_TABLE_COMMENT
 from gridspark.sources.landed import load
 from gridspark.operators import routes
@@ -30,6 +31,9 @@ from gridspark.operators import routes
 CURATED_TABLES = ("players", "player_stats", "snap_counts", "nextgen_stats", "ff_opportunity")
 ROUTE_TABLE = "yprr_proxy"
 AUCTION_TABLE = "player_auction_values"
+#: The orders in which both tables are read: latest season and most yards per route first; best rank first.
+ROUTE_ORDER = [("season", False), ("yprr_est", False), ("gsis_id", True), ("player", True), ("position", True), ("team", True)]
+AUCTION_ORDER = [("rank", True)]
 
 
 def curated_tables(spark: SparkSession, base_dir: str, season: int = CURRENT_SEASON) -> dict[str, DataFrame]:
@@ -60,18 +64,28 @@ def route_table(
     )
 
 
+def publish_routes(route_rows: DataFrame, namespace: str) -> None:
+    """Replace the route table, stored in reading order with files of one season each, and set its caveat."""
+    catalog.publish(in_ordered_files(route_rows, ROUTE_ORDER, apart="season"), namespace, ROUTE_TABLE, ROUTE_TABLE_COMMENT)
+
+
+def publish_auction(board: DataFrame, namespace: str) -> None:
+    """Replace the auction board, stored by rank."""
+    catalog.publish(in_ordered_files(board, AUCTION_ORDER), namespace, AUCTION_TABLE)
+
+
 def route_refresh(
     spark: SparkSession, base_dir: str, namespace: str, seasons: Iterable[int] | None = None, min_routes: int = MIN_ROUTES
 ) -> DataFrame:
     """Replace the route table (an empty or missing season list means the default seasons) and set its caveat."""
-    catalog.publish(route_table(spark, base_dir, seasons, min_routes), namespace, ROUTE_TABLE, ROUTE_TABLE_COMMENT)
+    publish_routes(route_table(spark, base_dir, seasons, min_routes), namespace)
     return catalog.fresh_table(spark, namespace, ROUTE_TABLE)
 
 
 def default_refresh(spark: SparkSession, base_dir: str, namespace: str, seasons: Iterable[int] | None = None) -> DataFrame:
     """The default run: curated tables of the current season and the route table; no valuation."""
     catalog.publish_all(curated_tables(spark, base_dir, CURRENT_SEASON), namespace)
-    catalog.publish(route_table(spark, base_dir, seasons), namespace, ROUTE_TABLE, ROUTE_TABLE_COMMENT)
+    publish_routes(route_table(spark, base_dir, seasons), namespace)
     return catalog.row_counts(spark, namespace, CURATED_TABLES + (ROUTE_TABLE,))
 
 
@@ -79,7 +93,7 @@ def auction_refresh(
     spark: SparkSession, base_dir: str, namespace: str, season: int = PROJECTION_SEASON, run_instant: datetime | None = None
 ) -> DataFrame:
     """Publish the auction board of a projection season in the valuation namespace."""
-    catalog.publish(jobs.auction_values(spark, base_dir, season, run_instant), namespace, AUCTION_TABLE)
+    publish_auction(jobs.auction_values(spark, base_dir, season, run_instant), namespace)
     return catalog.fresh_table(spark, namespace, AUCTION_TABLE)
 
 
@@ -104,7 +118,7 @@ def incremental_route_refresh(
         merged = fresh
     else:
         merged = current.where(~F.col("season").isin(wanted)).unionByName(fresh)
-    catalog.publish(merged, namespace, ROUTE_TABLE, ROUTE_TABLE_COMMENT)
+    publish_routes(merged, namespace)
     return catalog.fresh_table(spark, namespace, ROUTE_TABLE)
 
 

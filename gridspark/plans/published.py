@@ -7,10 +7,12 @@ so the result reflects the write and not just the plan that fed it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from gridspark.operators.ranking import global_row_number
 from gridspark.plans import catalog, jobs, pipelines
-from gridspark.settings import ROUTE_SEASONS, ROUTE_TABLE_COMMENT
+from gridspark.settings import PROJECTION_SEASON, ROUTE_SEASONS
 
 NAMESPACE_PREFIX = "gridspark"
 
@@ -90,12 +92,37 @@ def curate_opportunity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def route_efficiency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the route table with its caveat."""
-    return _published(jobs.route_efficiency(spark, base_dir), pipelines.ROUTE_TABLE, ROUTE_TABLE_COMMENT)
+    ns = catalog.fresh_namespace(spark, NAMESPACE_PREFIX)
+    return pipelines.route_refresh(spark, base_dir, ns)
 
 
 def auction_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the auction board."""
-    return _published(jobs.auction_values(spark, base_dir), pipelines.AUCTION_TABLE)
+    return pipelines.auction_refresh(spark, base_dir, catalog.fresh_namespace(spark, NAMESPACE_PREFIX))
+
+
+def _stored_rows(table: DataFrame, name: str, order: list[tuple[str, bool]], season: Column, player: str) -> DataFrame:
+    """Each row's place in the reading order of a published table, and the number of the file that holds it."""
+    numbered = global_row_number(table.select("*", F.input_file_name().alias("__path")), order, "place")
+    files = numbered.groupBy("__path").agg(F.min("place").alias("__first"))
+    file_no = F.row_number().over(Window.partitionBy().orderBy("__first")).alias("file_no")  # one row for each file
+    return numbered.join(files.select("__path", file_no), "__path").select(
+        F.lit(name).alias("table_name"), "place", season.cast("int").alias("season"), F.col(player).alias("player_id"), "file_no"
+    )
+
+
+def ordered_publication(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the route table and the auction board; where each row is stored, in the order in which the tables are read.
+
+    Files cover separate ranges of that order, and those of the route table
+    one season each, so a reader of one season or of the top of the board
+    opens few of them.
+    """
+    routes = pipelines.route_refresh(spark, base_dir, catalog.fresh_namespace(spark, NAMESPACE_PREFIX))
+    board = pipelines.auction_refresh(spark, base_dir, catalog.fresh_namespace(spark, f"{NAMESPACE_PREFIX}_valuation"))
+    return _stored_rows(routes, pipelines.ROUTE_TABLE, pipelines.ROUTE_ORDER, F.col("season"), "gsis_id").unionByName(
+        _stored_rows(board, pipelines.AUCTION_TABLE, pipelines.AUCTION_ORDER, F.lit(PROJECTION_SEASON), "player_id")
+    )
 
 
 def auction_refresh(spark: SparkSession, base_dir: str) -> DataFrame:

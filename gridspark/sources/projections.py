@@ -21,21 +21,33 @@ PROJECTION_KEY = ["sleeper_id", "season"]
 _STRING = r'"(?:[^"\\]|\\.)*+"'
 #: From the end of the last match over whole strings and other signs up to a number outside strings.
 _BARE_NUMBER = rf'\G((?:{_STRING}|[^"0-9-])*+)(-?[0-9][-+.0-9eE]*)'
-#: One pair of outer braces with nothing but white space around it, once strings are taken out.
-_ONE_OBJECT = r"^\s*\{(?:[^{}]|\{[^{}]*\})*+\}\s*$"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _is_one_object(document: Column) -> Column:
+    """Whether a text is one valid JSON object and nothing else but white space.
+
+    The JSON reader stops after the first value, so the text is read inside
+    brackets and inside braces: whatever closes one of them early, or adds a
+    second value, breaks the other.
+    """
+    listed = F.from_json(F.concat(F.lit("["), document, F.lit("]")), f"array<{STATS_TYPE}>", _STRICT)
+    named = F.from_json(F.concat(F.lit('{"document":'), document, F.lit("}")), f"map<string,{STATS_TYPE}>", _STRICT)
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull() & named.isNotNull(), F.lit(False))
+
+
 def parse_stats(document: Column) -> Column:
     """The stat map of a document, or null if the text is not one whole JSON object.
 
     The JSON reader would render numbers anew (1.50 as 1.5), so bare numbers
-    are quoted before it sees them; it also stops after the first object, so
-    the text is checked to end there. Of repeated keys, the last counts.
+    are quoted before it sees them. Objects and lists inside the document come
+    back as the reader writes them. Of repeated keys, the last counts.
     """
     # Read as it stands first: quoting must not make a misspelt number look like text.
-    valid = F.from_json(document, STATS_TYPE, _STRICT).isNotNull() & F.regexp_replace(document, _STRING, "").rlike(_ONE_OBJECT)
-    return F.when(valid, F.from_json(F.regexp_replace(document, _BARE_NUMBER, '$1"$2"'), STATS_TYPE, _STRICT))
+    read = F.from_json(document, STATS_TYPE, _STRICT)
+    quoted = F.from_json(F.regexp_replace(document, _BARE_NUMBER, '$1"$2"'), STATS_TYPE, _STRICT)
+    stats = F.transform_values(quoted, lambda key, value: F.when(read[key].rlike(r"^[{\[]"), read[key]).otherwise(value))
+    return F.when(_is_one_object(document), stats)
 
 
 def _parsed(projections: DataFrame) -> DataFrame:

@@ -126,3 +126,24 @@ def test_merge_leaves_other_seasons_alone_and_completes_a_stopped_batch(spark):
     assert merge(rows((4, 2021, "d"), (5, 2020, "e"), (6, None, "f")), 1)
     assert not merge(rows((4, 2021, "d"), (5, 2020, "e"), (6, None, "f")), 1)
     assert sorted(r.k for r in catalog.fresh_table(spark, ns, "t").collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_tables_are_stored_in_reading_order(spark, sf001):
+    rows = published.ordered_publication(spark, sf001).collect()
+    assert len({(r.table_name, r.place) for r in rows}) == len(rows)
+    for table, lazy in (("yprr_proxy", jobs.route_efficiency), ("player_auction_values", jobs.auction_values)):
+        stored = sorted((r.place, r.file_no, r.season) for r in rows if r.table_name == table)
+        assert [p for p, *_ in stored] == list(range(1, lazy(spark, sf001).count() + 1))
+        assert [f for _, f, _ in stored] == sorted(f for _, f, _ in stored)
+        assert len({f for _, f, _ in stored}) == len({(f, s) for _, f, s in stored})
+
+
+def test_a_season_is_read_from_its_own_files(spark, sf001):
+    """What the scan hands on under a season filter is that season alone: every other file is skipped by its statistics."""
+    table = pipelines.route_refresh(spark, sf001, catalog.fresh_namespace(spark, "t_publish"))
+    season = table.where("season = 2020")
+    assert 0 < season.count() < table.count()
+    season.collect()
+    execution = season._jdf.queryExecution().executedPlan()
+    scan = execution.collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == season.count()
