@@ -9,34 +9,28 @@ a mix, and a run stopped part-way leaves the table on its previous version; a
 rerun simply writes another version. Superseded version folders are left in
 place for a retention job; this module never deletes data.
 
-Tables that merges (upserts by key) and streaming sinks keep current are
-partitioned by season. A merge reads and writes only the seasons that its
-batch touches and then swaps the location of each. The version folder's name
-records which batch produced it, so replaying a batch after a restart is
-detected season by season: what was swapped before a stop is skipped, the rest
-is completed.
+History tables are partitioned by season, and loading a season again swaps the
+location of that season alone. Tables that small batches keep current are in
+`gridspark.plans.merged`.
 """
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridspark.session import Staging
 
-_BATCH_TAG = re.compile(r"/v-\d+-b(\d+)-[0-9a-f]+/")
-#: Partition column of merged tables, and the table property that keeps their column order (Spark puts partition columns last).
+#: Partition column of tables stored by season, and the table property that keeps their column order (Spark puts partition columns last).
 SEASON = "season"
 _COLUMNS = "gridspark.columns"
 
 
-def _quote(text: str) -> str:
+def quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -76,7 +70,7 @@ def table_location(spark: SparkSession, namespace: str, table: str) -> str:
 
 
 def _seasons(spark: SparkSession, namespace: str, table: str) -> set[int | None]:
-    """The partitions of a merged table."""
+    """The partitions of a table stored by season."""
     values = (r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {qualified(namespace, table)}").collect())
     return {int(v) if v.lstrip("-").isdigit() else None for v in values}
 
@@ -85,20 +79,12 @@ def _partition(season: int | None) -> str:
     return f"PARTITION ({SEASON} = {'null' if season is None else season})"
 
 
-def committed_batch(spark: SparkSession, namespace: str, table: str, season: int | None) -> int | None:
-    """The batch id recorded by the version that a season of a merged table points at, if any."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(namespace, table)} {_partition(season)}").collect()
-    match = _BATCH_TAG.search(next(r[1] for r in rows if r[0] == "Location"))  # the partition's comes before the table's
-    return int(match.group(1)) if match else None
-
-
-def _new_version_path(spark: SparkSession, namespace: str, table: str, batch_id: int | None = None) -> str:
-    tag = "" if batch_id is None else f"b{batch_id}-"
-    return f"{namespace_location(spark, namespace)}/{table}/v-{time.time_ns()}-{tag}{uuid.uuid4().hex[:12]}"
+def new_version_path(spark: SparkSession, namespace: str, table: str) -> str:
+    return f"{namespace_location(spark, namespace)}/{table}/v-{time.time_ns()}-{uuid.uuid4().hex[:12]}"
 
 
 def set_comment(spark: SparkSession, namespace: str, table: str, comment: str) -> None:
-    spark.sql(f"COMMENT ON TABLE {qualified(namespace, table)} IS {_quote(comment)}")
+    spark.sql(f"COMMENT ON TABLE {qualified(namespace, table)} IS {quote(comment)}")
 
 
 def table_comment(spark: SparkSession, namespace: str, table: str) -> str | None:
@@ -123,7 +109,7 @@ def publish(
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
-    path = _new_version_path(spark, namespace, table)
+    path = new_version_path(spark, namespace, table)
     df.write.mode("errorifexists").parquet(path)
     name = qualified(namespace, table)
     if table_exists(spark, namespace, table):
@@ -131,14 +117,14 @@ def publish(
         written = spark.read.parquet(path).schema
         merged = any(c.isPartition for c in spark.catalog.listColumns(f"{namespace}.{table}"))
         if not merged and [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in written]:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(path)}")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {quote(path)}")
             spark.sql(f"REFRESH TABLE {name}")
         else:
             # A changed schema or a partitioned table cannot be swapped in place: re-register the external table.
             spark.sql(f"DROP TABLE {name}")
-            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_quote(path)}")
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {quote(path)}")
     else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_quote(path)}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {quote(path)}")
     if comment:
         set_comment(spark, namespace, table, comment)
     return path
@@ -162,8 +148,8 @@ def fresh_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     """The table as the catalog holds it now.
 
     Another session (a streaming query's, for instance) may have swapped the
-    table's version; the session's cached relation is refreshed first. A merged
-    table comes with its columns in the order in which they were merged.
+    table's version; the session's cached relation is refreshed first. A table
+    stored by season comes with its columns in the order of its rows.
     """
     spark.catalog.refreshTable(f"{namespace}.{table}")
     current = spark.table(qualified(namespace, table))
@@ -174,9 +160,10 @@ def fresh_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
 def row_counts(spark: SparkSession, namespace: str, tables: Iterable[str] | None = None) -> DataFrame:
     """(table_name, row_count) read back from the catalog; every table of the namespace by default.
 
-    One aggregate per table, unioned; an empty table shows 0.
+    One aggregate per table, unioned; an empty table shows 0. What stores the
+    changes of a merged table is not a table of its own.
     """
-    names = sorted(t.name for t in spark.catalog.listTables(namespace)) if tables is None else list(tables)
+    names = sorted(t.name for t in spark.catalog.listTables(namespace) if not t.name.endswith("__changes")) if tables is None else list(tables)
     parts = [
         spark.table(qualified(namespace, t)).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(t).alias("table_name"), F.col("row_count").cast("long"))
@@ -207,50 +194,9 @@ def probe_tables(spark: SparkSession, namespace: str, tables: Sequence[str]) ->
     return out
 
 
-def merge_into(
-    batch: DataFrame,
-    namespace: str,
-    table: str,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    batch_id: int | None = None,
-) -> bool:
-    """Apply `merge(current, batch)` to the seasons that `batch` touches and swap in the result.
-
-    Rows of one merge key must share their season. Other seasons are neither
-    read nor written. With a `batch_id`, a season whose recorded batch is this
-    one or a later one is skipped, so replaying a batch after a restart applies
-    it once. Each season changes atomically for readers, one after the other.
-    Returns whether the table changed.
-
-    The batch is written to the shared folder first: it is used several times,
-    and a stream's aggregation must not run again for each.
-    """
-    spark, staging = batch.sparkSession, Staging(batch.sparkSession)
-    batch = staging.write(batch)
-    name, season = qualified(namespace, table), F.col(SEASON)
-    if not table_exists(spark, namespace, table):
-        _create_merged(spark, namespace, table, merge(None, batch).schema)
-    present = _seasons(spark, namespace, table)
-    due = [
-        s for (s,) in batch.select(SEASON).distinct().collect()
-        if batch_id is None or s not in present or not _reached(committed_batch(spark, namespace, table, s), batch_id)
-    ]
-    if due:
-        touched = season.isin([s for s in due if s is not None]) | (season.isNull() if None in due else F.lit(False))
-        merged = merge(fresh_table(spark, namespace, table).where(touched), batch.where(touched))
-        path = _new_version_path(spark, namespace, table, batch_id)
-        # Rows of a season go to few files; adaptive execution splits the seasons that are large.
-        merged.hint("rebalance", SEASON).write.partitionBy(SEASON).parquet(path)
-        for s in due:
-            _point_season(spark, name, s, path, s in present)
-        spark.sql(f"REFRESH TABLE {name}")
-    staging.drop(batch)
-    return bool(due)
-
-
 def _point_season(spark: SparkSession, name: str, season: int | None, path: str, present: bool) -> None:
     """Let a season of a partitioned table be what the version folder `path` holds of it."""
-    folder = _quote(f"{path}/{SEASON}={'__HIVE_DEFAULT_PARTITION__' if season is None else season}")
+    folder = quote(f"{path}/{SEASON}={'__HIVE_DEFAULT_PARTITION__' if season is None else season}")
     change = f"{_partition(season)} SET LOCATION" if present else f"ADD {_partition(season)} LOCATION"
     spark.sql(f"ALTER TABLE {name} {change} {folder}")
 
@@ -264,8 +210,8 @@ def replace_seasons(df: DataFrame, namespace: str, table: str, seasons: Iterable
     """
     spark, name, seasons = df.sparkSession, qualified(namespace, table), sorted(set(seasons))
     if not table_exists(spark, namespace, table):
-        _create_merged(spark, namespace, table, df.schema)
-    path = _new_version_path(spark, namespace, table)
+        _create_by_season(spark, namespace, table, df.schema)
+    path = new_version_path(spark, namespace, table)
     df.where(F.col(SEASON).isin(seasons)).hint("rebalance", SEASON).write.partitionBy(SEASON).parquet(path)
     written = {s for (s,) in spark.read.schema(df.schema).parquet(path).select(SEASON).distinct().collect()}
     present = _seasons(spark, namespace, table)
@@ -277,69 +223,10 @@ def replace_seasons(df: DataFrame, namespace: str, table: str, seasons: Iterable
     spark.sql(f"REFRESH TABLE {name}")
 
 
-def _reached(committed: int | None, batch_id: int) -> bool:
-    return committed is not None and committed >= batch_id
-
-
-def _create_merged(spark: SparkSession, namespace: str, table: str, schema: StructType) -> None:
+def _create_by_season(spark: SparkSession, namespace: str, table: str, schema: StructType) -> None:
     """Register an empty table partitioned by season."""
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
     spark.sql(
         f"CREATE TABLE {qualified(namespace, table)} ({columns}) USING parquet PARTITIONED BY ({SEASON}) "
-        f"LOCATION {_quote(_new_version_path(spark, namespace, table))} TBLPROPERTIES ('{_COLUMNS}' = '{','.join(schema.names)}')"
+        f"LOCATION {quote(new_version_path(spark, namespace, table))} TBLPROPERTIES ('{_COLUMNS}' = '{','.join(schema.names)}')"
     )
-
-
-def empty_merged(spark: SparkSession, namespace: str, table: str) -> None:
-    """Take all seasons out of a merged table, if there is one; their files stay."""
-    if table_exists(spark, namespace, table):
-        for season in _seasons(spark, namespace, table):
-            spark.sql(f"ALTER TABLE {qualified(namespace, table)} DROP {_partition(season)}")
-
-
-def _key_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Semi or anti join on `key` where null matches null (a null key is still one key)."""
-    renamed = right.select(*[F.col(k).alias(f"__k_{k}") for k in key]).distinct()
-    cond = None
-    for k in key:
-        c = left[k].eqNullSafe(renamed[f"__k_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, how)
-
-
-def upsert_rows(key: Sequence[str], prefer: Callable[[DataFrame], DataFrame] | None = None):
-    """A merge that keeps one row per key: batch rows replace current rows of their keys.
-
-    `prefer`, given the union of current and batch rows of the touched keys,
-    returns one row per key (for example the latest version); by default batch
-    rows win and duplicates within the batch collapse to one.
-    """
-    key = list(key)
-
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        columns = batch.columns
-        if prefer is None:
-            incoming = batch.dropDuplicates(key)
-            if current is None:
-                return incoming
-            return _key_join(current, incoming, key, "left_anti").unionByName(incoming).select(*columns)
-        if current is None:
-            return prefer(batch).select(*columns)
-        untouched = _key_join(current, batch, key, "left_anti")
-        contested = _key_join(current, batch, key, "left_semi").unionByName(batch)
-        return untouched.unionByName(prefer(contested)).select(*columns)
-
-    return merge
-
-
-def insert_new_keys(key: Sequence[str]):
-    """A merge that adds batch rows whose key is not yet present (re-landed copies change nothing)."""
-    key = list(key)
-
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        incoming = batch.dropDuplicates(key)
-        if current is None:
-            return incoming
-        return current.unionByName(_key_join(incoming, current, key, "left_anti")).select(*batch.columns)
-
-    return merge

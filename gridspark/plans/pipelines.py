@@ -21,7 +21,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.plans import catalog, jobs
+from gridspark.plans import catalog, jobs, merged
 from gridspark.operators import landing
 from gridspark.operators.ranking import in_ordered_files
 from gridspark.settings import CURRENT_SEASON, MIN_ROUTES, PROJECTION_SEASON, ROUTE_SEASONS, ROUTE_TABLE_COMMENT
@@ -114,11 +114,9 @@ def incremental_route_refresh(
         return catalog.fresh_table(spark, namespace, ROUTE_TABLE)
     fresh = route_table(spark, base_dir, wanted, min_routes)
     current = catalog.read_table(spark, namespace, ROUTE_TABLE)
-    if current is None:
-        merged = fresh
-    else:
-        merged = current.where(~F.col("season").isin(wanted)).unionByName(fresh)
-    publish_routes(merged, namespace)
+    if current is not None:
+        fresh = current.where(~F.col("season").isin(wanted)).unionByName(fresh)
+    publish_routes(fresh, namespace)
     return catalog.fresh_table(spark, namespace, ROUTE_TABLE)
 
 
@@ -147,14 +145,10 @@ def history_backfill(spark: SparkSession, base_dir: str, namespace: str, seasons
 def merge_snap_batch(batch: DataFrame, namespace: str, table: str = "snap_counts_curated", batch_id: int | None = None) -> bool:
     """Merge landed snap rows into the curated snap table, one row per game and player.
 
-    Rows whose key is present already are re-landed copies and change nothing,
-    so loading the same rows again, in any split or order, is a no-op.
+    Rows that share a key are re-landed copies, so loading the same rows again,
+    in any split or order, changes nothing.
     """
-    return catalog.merge_into(batch, namespace, table, catalog.insert_new_keys(landing.SNAP_KEY), batch_id)
-
-
-def _latest_versions(rows: DataFrame) -> DataFrame:
-    return landing.latest_weekly_lines(rows)
+    return merged.add_batch(batch, namespace, table, merged.newest_by(["season", *landing.SNAP_KEY]), batch_id)
 
 
 def merge_weekly_batch(
@@ -164,17 +158,11 @@ def merge_weekly_batch(
     """Upsert weekly stat lines: per season, week and player the greatest ingested_at wins.
 
     A late-arriving older version never overwrites a newer one. Rows with null
-    player_id are appended to the quarantine table instead.
+    player_id are appended to the quarantine table instead. It records its own
+    batches, so a replay after a stop between the two completes it without
+    appending twice.
     """
-    keyed = batch.where(F.col("player_id").isNotNull())
-    unkeyed = batch.where(F.col("player_id").isNull())
-    changed = catalog.merge_into(
-        keyed, namespace, table, catalog.upsert_rows(landing.WEEKLY_KEY, _latest_versions), batch_id
-    )
-    # The quarantine records its own batch id, so a replay after a stop between
-    # the two swaps completes it without appending twice.
-    catalog.merge_into(
-        unkeyed, namespace, quarantine_table,
-        lambda current, b: b if current is None else current.unionByName(b), batch_id,
-    )
+    keyed, unkeyed = F.col("player_id").isNotNull(), F.col("player_id").isNull()
+    changed = merged.add_batch(batch.where(keyed), namespace, table, merged.newest_by(landing.WEEKLY_KEY, "ingested_at"), batch_id)
+    merged.add_batch(batch.where(unkeyed), namespace, quarantine_table, merged.every_row, batch_id)
     return changed

@@ -9,10 +9,12 @@ published tables updated by `foreachBatch`:
   aggregations in update mode: each micro-batch emits the changed groups with
   their full totals, which replace the stored rows of those keys. Replaying a
   batch therefore writes the same totals again.
-* Keyed tables (snap counts, latest weekly lines, projection documents, ranked
-  weekly lines) are merged by key, in the seasons that a micro-batch touches.
-  Each swap records the micro-batch id, and a batch at or below the recorded id
-  is skipped, so a batch replayed after a restart is applied once.
+* Keyed tables (snap counts, latest weekly lines, projection documents) keep
+  one row for each key, ranked weekly lines keep every row and rank when read.
+
+A micro-batch appends its rows to the seasons that it touches, under its own
+number, so a batch that is replayed after a restart is applied once. See
+`gridspark.plans.merged` for how readers merge them.
 
 No watermark is used: late rows are accepted whatever their lag, and the only
 state kept by Spark is one running total per output key.
@@ -24,31 +26,34 @@ builders with a processing-time trigger.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.operators import landing, routes
-from gridspark.operators.curation import curate_weekly_stats, skill_only
-from gridspark.plans import catalog, pipelines
+from gridspark.operators.curation import skill_only
+from gridspark.plans import catalog, merged, pipelines
 from gridspark.session import checkpoint_root
 from gridspark.settings import CURRENT_SEASON, ROUTE_SEASONS
 from gridspark.sources import projections as proj
 from gridspark.sources.landed import in_seasons, table_path
 
 NAMESPACE_PREFIX = "gridspark_stream"
+BATCH_BYTES = 64 * 2**30
 
 
-def landed_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def landed_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Stream what lands for table `name` in `base_dir` (schema taken from what is there already).
 
+    A micro-batch takes as many files as fit into BATCH_BYTES, one at least.
+
     A table is a folder `<name>.parquet` to which files are added, or a single
     file of that name. The folder is streamed itself, so files that land later
     are picked up whatever they are called.
     """
     path = table_path(base_dir, name)
-    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", BATCH_BYTES)
     if _path(spark, path).is_folder():
         return stream.parquet(path)
     return stream.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
@@ -87,7 +92,7 @@ def run_to_table(
     spark = stream.sparkSession
     if not _path(spark, f"{checkpoint_location(spark, namespace, table)}/offsets").is_folder():
         for name in filter(None, (table, quarantine)):
-            catalog.empty_merged(spark, namespace, name)
+            merged.empty(spark, namespace, name)
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint_location(spark, namespace, table))
@@ -103,7 +108,7 @@ def run_to_table(
 
 def _replace_totals(namespace: str, table: str, key: list[str], finish: Callable[[DataFrame], DataFrame]):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        catalog.merge_into(finish(batch), namespace, table, catalog.upsert_rows(key), batch_id)
+        merged.add_batch(finish(batch), namespace, table, merged.newest_by(key), batch_id)
 
     return sink
 
@@ -163,43 +168,38 @@ def projection_ingest_stream(spark: SparkSession, base_dir: str, namespace: str,
     docs = landed_stream(spark, base_dir, "season_projections")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        catalog.merge_into(
-            proj.ingest_projections(batch), namespace, "projections", catalog.insert_new_keys(proj.PROJECTION_KEY), batch_id
-        )
-        catalog.merge_into(
-            proj.projection_quarantine(batch), namespace, "projection_quarantine",
-            lambda current, b: b if current is None else current.unionByName(b), batch_id,
-        )
+        merged.add_batch(proj.ingest_projections(batch), namespace, "projections", merged.newest_by(proj.PROJECTION_KEY), batch_id)
+        merged.add_batch(proj.projection_quarantine(batch), namespace, "projection_quarantine", merged.every_row, batch_id)
 
     return run_to_table(docs, namespace, "projections", sink, "append", available_now, "projection_quarantine")
 
 
-def weekly_rank_stream(spark: SparkSession, base_dir: str, namespace: str, season: int = CURRENT_SEASON,
-                       available_now: bool = True):
-    """Curated weekly lines of a season with positional ranks revised as lines land.
+def _ranked_lines(columns: Sequence[str], changes: str) -> str:
+    """Every line with its competition rank by points, as `curate_weekly_stats` ranks them.
 
-    Each micro-batch re-ranks only the season-week-position groups it touches:
-    the stored rows of those groups and the new rows are ranked together, and
-    every other group is carried over unchanged.
+    Lines are counted by their points first, so that a week with very many lines is ranked by its distinct points.
     """
+    group, points = "season, week, position", "fantasy_points_ppr"
+    return f"""
+    WITH counted AS (
+      SELECT {group}, {points}, count(*) AS n FROM {changes} WHERE {points} IS NOT NULL AND NOT isnan({points}) GROUP BY {group}, {points}
+    ), ranked AS (
+      SELECT {group}, {points}, CAST(1 + coalesce(sum(n) OVER (
+        PARTITION BY {group} ORDER BY {points} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INT) AS weekly_positional_rank
+      FROM counted
+    )
+    SELECT {", ".join(f"c.`{c}`" for c in columns)}, r.weekly_positional_rank
+    FROM {changes} c LEFT JOIN ranked r
+      ON c.season = r.season AND c.week = r.week AND c.position = r.position AND c.{points} = r.{points}"""
+
+
+def weekly_rank_stream(spark: SparkSession, base_dir: str, namespace: str, season: int = CURRENT_SEASON,
+                       available_now: bool = True):
+    """Curated weekly lines of a season with positional ranks that take in every line landed so far."""
     weekly = landed_stream(spark, base_dir, "weekly_player_stats")
-    groups = ["season", "week", "position"]
-
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        fresh = batch.withColumn("weekly_positional_rank", F.lit(None).cast("int"))
-        if current is None:
-            pool = fresh
-            carried = None
-        else:
-            touched = batch.select(*groups).distinct()
-            carried = current.join(touched, groups, "left_anti").select(*current.columns)
-            pool = current.join(touched, groups, "left_semi").select(*current.columns).unionByName(fresh)
-        ranked = curate_weekly_stats(pool.drop("weekly_positional_rank"), season)
-        return ranked if carried is None else carried.unionByName(ranked)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        lines = skill_only(in_seasons(batch, season))
-        catalog.merge_into(lines, namespace, "player_stats", merge, batch_id)
+        merged.add_batch(skill_only(in_seasons(batch, season)), namespace, "player_stats", _ranked_lines, batch_id)
 
     return run_to_table(weekly, namespace, "player_stats", sink, "append", available_now)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridspark.operators import landing, routes
-from gridspark.plans import catalog, jobs, pipelines, published
+from gridspark.plans import catalog, jobs, merged, pipelines, published
 from gridspark.settings import ROUTE_TABLE_COMMENT
 from gridspark.sources.landed import load
 from oracle import assert_same_rows
@@ -113,8 +113,7 @@ def test_weekly_upsert_replay_is_skipped(spark, sf001):
 def test_merge_leaves_other_seasons_alone_and_completes_a_stopped_batch(spark):
     ns = catalog.fresh_namespace(spark, "t_publish")
     rows = lambda *r: spark.createDataFrame(list(r), "k int, season int, v string")
-    append = lambda current, b: b if current is None else current.unionByName(b)
-    merge = lambda df, batch_id: catalog.merge_into(df, ns, "t", append, batch_id)
+    merge = lambda df, batch_id: merged.add_batch(df, ns, "t", merged.every_row, batch_id)
     merge(rows((1, 2020, "a"), (2, 2021, "b"), (3, None, "c")), 0)
     assert not merge(rows((1, 2020, "a")), 0)
     files = {s: catalog.fresh_table(spark, ns, "t").where(F.col("season") == s).inputFiles() for s in (2020, 2021)}
@@ -147,3 +146,43 @@ def test_a_season_is_read_from_its_own_files(spark, sf001):
     execution = season._jdf.queryExecution().executedPlan()
     scan = execution.collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == season.count()
+
+
+def test_many_small_batches_rewrite_little(spark, monkeypatch):
+    """A hundred batches of one season: every row is written again twice at most, and readers find the latest."""
+    ns, rewritten, add = catalog.fresh_namespace(spark, "t_publish"), [], merged._add
+    monkeypatch.setattr(merged, "_add", lambda *a: (rewritten.extend(p for p in a[-1] if p.level), add(*a)))
+    for i in range(100):
+        rows = [(k, 2020, f"{i}") for k in (i, i + 1, 0)] + ([(7, None, "n")] if i == 50 else [])
+        merged.add_batch(spark.createDataFrame(rows, "k int, season int, v string"), ns, "t", merged.newest_by(["season", "k"]), i)
+    assert [p.level for p in rewritten].count(1) == 100 // 8 and [p.level for p in rewritten].count(2) == 100 // 64
+    found = {(r.season, r.k): r.v for r in catalog.fresh_table(spark, ns, "t").collect()}
+    assert found == {(2020, 0): "99", (None, 7): "n", (2020, 100): "99"} | {(2020, k): str(k) for k in range(1, 100)}
+    assert not merged.add_batch(spark.createDataFrame([(0, 2020, "old")], "k int, season int, v string"), ns, "t", merged.newest_by(["season", "k"]), 40)
+
+
+def test_a_stopped_compaction_changes_nothing(spark, monkeypatch):
+    ns, by = catalog.fresh_namespace(spark, "t_publish"), merged.newest_by(["season", "k"])
+    batch = lambda i: spark.createDataFrame([(k, 2020, i) for k in range(i % 3, 9, 2)], "k int, season int, v int")
+    add, state = merged._add, lambda: sorted(map(tuple, catalog.fresh_table(spark, ns, "t").collect()))
+    for i in range(7):
+        merged.add_batch(batch(i), ns, "t", by, i)
+
+    def stop_after(spark, namespace, table, path, added):
+        add(spark, namespace, table, path, added)
+        if added[0].level:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(merged, "_add", stop_after)
+    with pytest.raises(KeyboardInterrupt):
+        merged.add_batch(batch(7), ns, "t", by, 7)
+    monkeypatch.undo()
+    assert len(merged.parts(spark, ns, "t")) == 9
+    expected = {}
+    for i in range(8):
+        expected |= {k: i for k in range(i % 3, 9, 2)}
+    assert state() == sorted((k, 2020, v) for k, v in expected.items())
+    merged.add_batch(batch(8), ns, "t", by, 8)
+    expected |= {k: 8 for k in range(2, 9, 2)}
+    assert {p.level for p in merged.parts(spark, ns, "t")} == {1}
+    assert state() == sorted((k, 2020, v) for k, v in expected.items())

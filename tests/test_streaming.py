@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridspark.operators import curation, landing, routes
-from gridspark.plans import catalog, jobs
+from gridspark.plans import catalog, jobs, merged
 from gridspark.sources.landed import load
 from gridspark.streaming import streams
 from oracle import assert_same_rows
@@ -73,3 +73,20 @@ def test_single_file_streams_match_batch(spark, sf001):
     a = sorted(map(tuple, streams.stream_projection_ingest(spark, sf001).collect()), key=str)
     b = sorted(map(tuple, jobs.ingest_projections(spark, sf001).collect()), key=str)
     assert a == b
+
+
+def test_fifty_files_of_one_season(spark, odd, folder, monkeypatch):
+    """One file to a batch leaves a handful of stored parts; without that limit, the files are one batch."""
+    lines = load(spark, odd, "weekly_player_stats").where("season = 2024")
+    lines.repartition(50).write.parquet(f"{folder}/weekly_player_stats.parquet")
+    expected = landing.latest_weekly_lines(lines)
+    together = catalog.fresh_namespace(spark, "t_stream")
+    assert streams.weekly_latest_stream(spark, folder, together).count() == expected.count()
+    assert len(merged.parts(spark, together, "weekly_stats_latest")) == 1
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+    ns = catalog.fresh_namespace(spark, "t_stream")
+    found = streams.weekly_latest_stream(spark, folder, ns)
+    key = ["week", "player_id", "ingested_at"]
+    assert sorted(map(tuple, found.select(*key).collect())) == sorted(map(tuple, expected.select(*key).collect()))
+    held = merged.parts(spark, ns, "weekly_stats_latest")
+    assert max(p.batch for p in held) == 49 and len(held) <= 50 // 8 + 50 % 8
