@@ -130,13 +130,6 @@ def publish(
     return path
 
 
-def publish_all(tables: dict[str, DataFrame], namespace: str, comments: dict[str, str] | None = None) -> None:
-    """Replace each named table in turn (each replace is atomic; the set is not)."""
-    comments = comments or {}
-    for table, df in tables.items():
-        publish(df, namespace, table, comments.get(table))
-
-
 def read_table(spark: SparkSession, namespace: str, table: str) -> DataFrame | None:
     """The whole published table, or None when it does not exist."""
     if not table_exists(spark, namespace, table):

@@ -21,7 +21,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.plans import catalog, jobs, merged
+from gridspark.plans import catalog, jobs, merged, releases
 from gridspark.operators import landing
 from gridspark.operators.ranking import in_ordered_files
 from gridspark.settings import CURRENT_SEASON, MIN_ROUTES, PROJECTION_SEASON, ROUTE_SEASONS, ROUTE_TABLE_COMMENT
@@ -48,8 +48,8 @@ def curated_tables(spark: SparkSession, base_dir: str, season: int = CURRENT_SEA
 
 
 def curation_refresh(spark: SparkSession, base_dir: str, namespace: str, season: int = CURRENT_SEASON) -> DataFrame:
-    """Replace the five curated tables and report their row counts read back after the writes."""
-    catalog.publish_all(curated_tables(spark, base_dir, season), namespace)
+    """Replace the five curated tables together and report their row counts read back after the writes."""
+    releases.publish_together(curated_tables(spark, base_dir, season), namespace)
     return catalog.row_counts(spark, namespace, CURATED_TABLES)
 
 
@@ -65,8 +65,13 @@ def route_table(
 
 
 def publish_routes(route_rows: DataFrame, namespace: str) -> None:
-    """Replace the route table, stored in reading order with files of one season each, and set its caveat."""
-    catalog.publish(in_ordered_files(route_rows, ROUTE_ORDER, apart="season"), namespace, ROUTE_TABLE, ROUTE_TABLE_COMMENT)
+    """Replace the route table, with its caveat as comment."""
+    releases.publish_together({ROUTE_TABLE: stored_routes(route_rows)}, namespace, {ROUTE_TABLE: ROUTE_TABLE_COMMENT})
+
+
+def stored_routes(route_rows: DataFrame) -> DataFrame:
+    """Route rows as they are stored: in reading order, with files of one season each."""
+    return in_ordered_files(route_rows, ROUTE_ORDER, apart="season")
 
 
 def publish_auction(board: DataFrame, namespace: str) -> None:
@@ -82,10 +87,19 @@ def route_refresh(
     return catalog.fresh_table(spark, namespace, ROUTE_TABLE)
 
 
+def default_tables(
+    spark: SparkSession, base_dir: str, season: int = CURRENT_SEASON, route_seasons: Iterable[int] | None = None
+) -> dict[str, DataFrame]:
+    """The six tables of the default run: the curated tables of a season and the route table."""
+    return {**curated_tables(spark, base_dir, season), ROUTE_TABLE: stored_routes(route_table(spark, base_dir, route_seasons))}
+
+
 def default_refresh(spark: SparkSession, base_dir: str, namespace: str, seasons: Iterable[int] | None = None) -> DataFrame:
-    """The default run: curated tables of the current season and the route table; no valuation."""
-    catalog.publish_all(curated_tables(spark, base_dir, CURRENT_SEASON), namespace)
-    publish_routes(route_table(spark, base_dir, seasons), namespace)
+    """The default run: curated tables of the current season and the route table, no valuation.
+
+    Readers see all six change at one moment.
+    """
+    releases.publish_together(default_tables(spark, base_dir, route_seasons=seasons), namespace, {ROUTE_TABLE: ROUTE_TABLE_COMMENT})
     return catalog.row_counts(spark, namespace, CURATED_TABLES + (ROUTE_TABLE,))
 
 

@@ -51,6 +51,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+class Folder:
+    """A folder in any storage that Spark reaches."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        self.storage = self.path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self.storage.exists(self.path) and self.storage.getFileStatus(self.path).isDirectory()
+
+    def delete(self) -> None:
+        """For folders that this run made itself only."""
+        self.storage.delete(self.path, True)
+
+
 class Staging:
     """Intermediate tables of one run, written to the shared folder and read back.
 
@@ -75,7 +90,5 @@ class Staging:
 
     def drop(self, *tables: DataFrame) -> None:
         """Delete tables that `write` returned and nothing needs any more."""
-        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         for table in tables:
-            path = hadoop(self._written.pop(id(table)))
-            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            Folder(self.spark, self._written.pop(id(table))).delete()

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from gridspark.operators import landing, routes
 from gridspark.operators.curation import skill_only
 from gridspark.plans import catalog, merged, pipelines
-from gridspark.session import checkpoint_root
+from gridspark.session import Folder, checkpoint_root
 from gridspark.settings import CURRENT_SEASON, ROUTE_SEASONS
 from gridspark.sources import projections as proj
 from gridspark.sources.landed import in_seasons, table_path
@@ -54,22 +54,11 @@ def landed_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """
     path = table_path(base_dir, name)
     stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", BATCH_BYTES)
-    if _path(spark, path).is_folder():
+    if Folder(spark, path).exists():
         return stream.parquet(path)
     return stream.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
-class _path:
-    """A path in any storage that Spark reaches."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        self.storage = self.path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def is_folder(self) -> bool:
-        return self.storage.exists(self.path) and self.storage.getFileStatus(self.path).isDirectory()
-
-
 def checkpoint_location(spark: SparkSession, namespace: str, table: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{namespace}/{table}"
 
@@ -90,7 +79,7 @@ def run_to_table(
     its first batches would be taken for replays.
     """
     spark = stream.sparkSession
-    if not _path(spark, f"{checkpoint_location(spark, namespace, table)}/offsets").is_folder():
+    if not Folder(spark, f"{checkpoint_location(spark, namespace, table)}/offsets").exists():
         for name in filter(None, (table, quarantine)):
             merged.empty(spark, namespace, name)
     writer = (

@@ -139,7 +139,8 @@ def test_tables_are_stored_in_reading_order(spark, sf001):
 
 def test_a_season_is_read_from_its_own_files(spark, sf001):
     """What the scan hands on under a season filter is that season alone: every other file is skipped by its statistics."""
-    table = pipelines.route_refresh(spark, sf001, catalog.fresh_namespace(spark, "t_publish"))
+    published_table = pipelines.route_refresh(spark, sf001, catalog.fresh_namespace(spark, "t_publish"))
+    table = spark.read.parquet(*published_table.inputFiles())
     season = table.where("season = 2020")
     assert 0 < season.count() < table.count()
     season.collect()
