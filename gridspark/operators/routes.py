@@ -216,6 +216,26 @@ WHERE r.routes_est >= {min_routes}
 ROUTE_EFFICIENCY_SQL = _route_efficiency_sql(MIN_ROUTES)
 
 
+#: `route_efficiency` from stored totals: dropbacks per team-game, snap shares per player-game, production per player-season.
+ROUTES_FROM_TOTALS_SQL = """
+WITH drops AS (
+  SELECT season, week, team, sum(team_dropbacks) AS dropbacks FROM {dropbacks} GROUP BY season, week, team
+), played AS (
+  SELECT s.season, x.gsis_id, s.player, s.position, s.team, count(DISTINCT s.game_id) AS games,
+         CAST(coalesce(bround(sum(s.snap_share * CAST(d.dropbacks AS DECIMAL(18, 0))), 0), 0) AS DOUBLE) AS routes_est
+  FROM {shares} s
+  JOIN drops d ON s.season = d.season AND s.week = d.week AND s.team = d.team
+  JOIN {crosswalk} x ON s.pfr_player_id = x.pfr_id
+  GROUP BY s.season, x.gsis_id, s.player, s.position, s.team
+)
+SELECT r.season, r.gsis_id, r.player, r.position, r.team, r.games, r.routes_est, p.targets, p.receiving_yards,
+       bround(try_divide(CAST(p.receiving_yards AS DOUBLE), r.routes_est), 3) AS yprr_est,
+       bround(try_divide(CAST(p.targets AS DOUBLE), r.routes_est), 3) AS target_rate_est
+FROM played r JOIN {production} p ON r.season = p.season AND r.gsis_id = p.gsis_id
+WHERE r.routes_est >= {min_routes}
+"""
+
+
 def traded_player_route_rows(route_rows: DataFrame) -> DataFrame:
     """Route rows of players listed under two or more teams in one season."""
     # A player's season is a handful of rows, so a window over it reads the route rows once.

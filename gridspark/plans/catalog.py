@@ -223,3 +223,13 @@ def _create_by_season(spark: SparkSession, namespace: str, table: str, schema: S
         f"CREATE TABLE {qualified(namespace, table)} ({columns}) USING parquet PARTITIONED BY ({SEASON}) "
         f"LOCATION {quote(new_version_path(spark, namespace, table))} TBLPROPERTIES ('{_COLUMNS}' = '{','.join(schema.names)}')"
     )
+
+
+def store_bucketed(df: DataFrame, namespace: str, table: str, by: Sequence[str], buckets: int) -> DataFrame:
+    """Store `df` hashed and sorted by `by`: tables with equal buckets join and group on these columns without a shuffle.
+
+    The rows are shuffled once, here, one file to a bucket.
+    """
+    ensure_namespace(df.sparkSession, namespace)
+    df.repartition(buckets, *by).write.bucketBy(buckets, *by).sortBy(*by).saveAsTable(f"{namespace}.{table}", format="parquet")
+    return df.sparkSession.table(qualified(namespace, table))

@@ -22,6 +22,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gridspark.plans.catalog import SEASON, ensure_namespace, new_version_path, qualified, quote, table_exists
 
@@ -78,15 +79,16 @@ def _add(spark: SparkSession, namespace: str, table: str, path: str, added: Sequ
     spark.sql(f"ALTER TABLE {qualified(namespace, table + CHANGES)} ADD IF NOT EXISTS {located}")
 
 
-def _create(batch: DataFrame, namespace: str, table: str, rows: Rows) -> None:
-    spark, changes = batch.sparkSession, qualified(namespace, table + CHANGES)
+def create(spark: SparkSession, schema: StructType, namespace: str, table: str, rows: Rows) -> None:
+    """Make an empty merged table, unless there is one."""
+    changes = qualified(namespace, table + CHANGES)
     ensure_namespace(spark, namespace)
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {changes} ({columns}, level int, batch bigint) USING parquet PARTITIONED BY ({SEASON}, level, batch) "
         f"LOCATION {quote(new_version_path(spark, namespace, table + CHANGES))}"
     )
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified(namespace, table)} AS {rows(batch.columns, changes)}")
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified(namespace, table)} AS {rows(schema.names, changes)}")
 
 
 def add_batch(batch: DataFrame, namespace: str, table: str, rows: Rows, batch_id: int | None = None) -> bool:
@@ -98,7 +100,7 @@ def add_batch(batch: DataFrame, namespace: str, table: str, rows: Rows, batch_id
     """
     spark = batch.sparkSession
     if not table_exists(spark, namespace, table):
-        _create(batch, namespace, table, rows)
+        create(spark, batch.schema, namespace, table, rows)
     latest = defaultdict(lambda: -1)
     for part in parts(spark, namespace, table):
         latest[part.season] = max(latest[part.season], part.batch)

@@ -134,6 +134,16 @@ def incremental_route_refresh(
     return catalog.fresh_table(spark, namespace, ROUTE_TABLE)
 
 
+def store_game_feeds(spark: SparkSession, base_dir: str, namespace: str, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Snap counts and plays, stored by the season, week and team on which route estimates join them.
+
+    Every estimate from these tables, whatever its seasons and thresholds,
+    finds both sides of the join where it needs them.
+    """
+    store = lambda table, team: catalog.store_bucketed(load(spark, base_dir, table), namespace, table, ["season", "week", team], buckets)
+    return store("game_snaps", "team"), store("plays", "posteam")
+
+
 def history_backfill(spark: SparkSession, base_dir: str, namespace: str, seasons: Iterable[int] = ROUTE_SEASONS) -> DataFrame:
     """Load seasons of the four season-keyed curated tables into their history tables.
 

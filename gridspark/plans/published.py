@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridspark.operators import routes
 from gridspark.operators.ranking import global_row_number
 from gridspark.plans import catalog, jobs, pipelines
 from gridspark.settings import PROJECTION_SEASON, ROUTE_SEASONS
+from gridspark.sources.landed import load
 
 NAMESPACE_PREFIX = "gridspark"
 
@@ -118,9 +120,9 @@ def ordered_publication(spark: SparkSession, base_dir: str) -> DataFrame:
     one season each, so a reader of one season or of the top of the board
     opens few of them.
     """
-    routes = pipelines.route_refresh(spark, base_dir, catalog.fresh_namespace(spark, NAMESPACE_PREFIX))
+    by_route = pipelines.route_refresh(spark, base_dir, catalog.fresh_namespace(spark, NAMESPACE_PREFIX))
     board = pipelines.auction_refresh(spark, base_dir, catalog.fresh_namespace(spark, f"{NAMESPACE_PREFIX}_valuation"))
-    return _stored_rows(routes, pipelines.ROUTE_TABLE, pipelines.ROUTE_ORDER, F.col("season"), "gsis_id").unionByName(
+    return _stored_rows(by_route, pipelines.ROUTE_TABLE, pipelines.ROUTE_ORDER, F.col("season"), "gsis_id").unionByName(
         _stored_rows(board, pipelines.AUCTION_TABLE, pipelines.AUCTION_ORDER, F.lit(PROJECTION_SEASON), "player_id")
     )
 
@@ -141,3 +143,10 @@ def draft_board(spark: SparkSession, base_dir: str) -> DataFrame:
 def curated_history_backfill(spark: SparkSession, base_dir: str, seasons=ROUTE_SEASONS) -> DataFrame:
     """Publish the curated tables of many seasons, stored by season; rows per table and season read back."""
     return pipelines.history_backfill(spark, base_dir, catalog.fresh_namespace(spark, f"{NAMESPACE_PREFIX}_history"), seasons)
+
+
+def colocated_route_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated routes from snap counts and plays that are stored together, joined where they lie."""
+    ns = catalog.fresh_namespace(spark, f"{NAMESPACE_PREFIX}_feeds")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return routes.estimated_routes(*pipelines.store_game_feeds(spark, base_dir, ns, buckets), load(spark, base_dir, "player_registry"))

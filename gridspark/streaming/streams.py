@@ -35,9 +35,9 @@ from gridspark.operators import landing, routes
 from gridspark.operators.curation import skill_only
 from gridspark.plans import catalog, merged, pipelines
 from gridspark.session import Folder, checkpoint_root
-from gridspark.settings import CURRENT_SEASON, ROUTE_SEASONS
+from gridspark.settings import CURRENT_SEASON, MIN_ROUTES, ROUTE_POSITIONS, ROUTE_SEASONS, ROUTE_TABLE_COMMENT
 from gridspark.sources import projections as proj
-from gridspark.sources.landed import in_seasons, table_path
+from gridspark.sources.landed import in_seasons, load, table_path
 
 NAMESPACE_PREFIX = "gridspark_stream"
 BATCH_BYTES = 64 * 2**30
@@ -95,11 +95,15 @@ def run_to_table(
     return writer.trigger(processingTime="1 minute").start()
 
 
-def _replace_totals(namespace: str, table: str, key: list[str], finish: Callable[[DataFrame], DataFrame]):
+def _run_totals(totals: DataFrame, namespace: str, table: str, key: list[str], available_now: bool):
+    """Keep running totals in a merged table, which is there, empty, before the first batch."""
+    rows = merged.newest_by(key)
+    merged.create(totals.sparkSession, totals.schema, namespace, table, rows)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merged.add_batch(finish(batch), namespace, table, merged.newest_by(key), batch_id)
+        merged.add_batch(batch, namespace, table, rows, batch_id)
 
-    return sink
+    return run_to_table(totals, namespace, table, sink, "update", available_now)
 
 
 def team_dropbacks_stream(spark: SparkSession, base_dir: str, namespace: str, available_now: bool = True):
@@ -108,27 +112,46 @@ def team_dropbacks_stream(spark: SparkSession, base_dir: str, namespace: str, av
     counts = plays.groupBy("season", "week", "game_id", F.col("posteam").alias("team")).agg(
         F.count(F.lit(1)).alias("team_dropbacks")
     )
-    key = ["season", "week", "game_id", "team"]
-    sink = _replace_totals(namespace, "team_dropbacks", key, lambda b: b)
-    return run_to_table(counts, namespace, "team_dropbacks", sink, "update", available_now)
+    return _run_totals(counts, namespace, "team_dropbacks", ["season", "week", "game_id", "team"], available_now)
 
 
 def receiving_production_stream(spark: SparkSession, base_dir: str, namespace: str, available_now: bool = True):
     """Season targets and receiving yards per player kept current from streaming weekly lines."""
     weekly = in_seasons(landed_stream(spark, base_dir, "weekly_player_stats"), ROUTE_SEASONS)
-    sums = weekly.groupBy("season", F.col("player_id").alias("gsis_id")).agg(
-        F.sum("targets").alias("targets"), F.sum("receiving_yards").alias("receiving_yards")
-    )
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
+    sums = weekly.groupBy("season", F.col("player_id").alias("gsis_id")).agg(total("targets"), total("receiving_yards"))
+    return _run_totals(sums, namespace, "receiving_production", ["season", "gsis_id"], available_now)
 
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            "season", "gsis_id",
-            F.coalesce(F.col("targets"), F.lit(0)).cast("long").alias("targets"),
-            F.coalesce(F.col("receiving_yards"), F.lit(0)).cast("long").alias("receiving_yards"),
-        )
 
-    sink = _replace_totals(namespace, "receiving_production", ["season", "gsis_id"], finish)
-    return run_to_table(sums, namespace, "receiving_production", sink, "update", available_now)
+def snap_shares_stream(spark: SparkSession, base_dir: str, namespace: str, available_now: bool = True):
+    """Each skill player's summed snap share per game, as snap counts land."""
+    snaps = in_seasons(landed_stream(spark, base_dir, "game_snaps"), ROUTE_SEASONS).where(F.col("position").isin(list(ROUTE_POSITIONS)))
+    key = ["season", "week", "game_id", "team", "pfr_player_id", "player", "position"]
+    shares = snaps.groupBy(*key).agg(F.sum(F.col("offense_pct").cast("decimal(12,4)")).cast("decimal(18,4)").alias("snap_share"))
+    return _run_totals(shares, namespace, "snap_shares", key, available_now)
+
+
+def route_efficiency_stream(
+    spark: SparkSession, base_dir: str, namespace: str, min_routes: int = MIN_ROUTES, available_now: bool = True
+):
+    """The route table, current as plays, snap counts and stat lines land in any order.
+
+    Three streams keep totals per game and per player-season. The route table
+    is a view that joins them, so a late game adds its own few rows and reads
+    nothing else, and whichever of a game's feeds lands first waits for the
+    others. The player registry is read as a whole each time the streams start.
+    Returns the table, or the running queries.
+    """
+    catalog.publish(routes.pfr_gsis_crosswalk(load(spark, base_dir, "player_registry")), namespace, "player_crosswalk")
+    started = [build(spark, base_dir, namespace, available_now=available_now)
+               for build in (team_dropbacks_stream, snap_shares_stream, receiving_production_stream)]
+    name = lambda table: catalog.qualified(namespace, table)
+    spark.sql(f"""
+        CREATE VIEW IF NOT EXISTS {name(pipelines.ROUTE_TABLE)} COMMENT {catalog.quote(ROUTE_TABLE_COMMENT)} AS
+        {routes.ROUTES_FROM_TOTALS_SQL.format(
+            dropbacks=name("team_dropbacks"), shares=name("snap_shares"), crosswalk=name("player_crosswalk"),
+            production=name("receiving_production"), min_routes=min_routes)}""")
+    return catalog.fresh_table(spark, namespace, pipelines.ROUTE_TABLE) if available_now else started
 
 
 def curated_snaps_stream(spark: SparkSession, base_dir: str, namespace: str, season: int = CURRENT_SEASON,
@@ -217,3 +240,7 @@ def stream_projection_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_weekly_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return weekly_rank_stream(spark, base_dir, catalog.fresh_namespace(spark, NAMESPACE_PREFIX))
+
+
+def stream_route_efficiency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return route_efficiency_stream(spark, base_dir, catalog.fresh_namespace(spark, NAMESPACE_PREFIX))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import Row
 
 from gridspark.operators import routes
-from gridspark.plans import jobs
+from gridspark.plans import jobs, published
 from oracle import assert_same_rows
 
 CASES = [
@@ -103,3 +104,18 @@ def test_season_filter_reaches_the_scan(spark, sf001):
     plan = jobs.route_efficiency(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PushedFilters: \[[^\]]*In\(season", plan)
     assert "Python" not in plan
+
+
+def test_feeds_stored_together_join_without_a_shuffle(spark, sf001):
+    """Broadcasts are off, so that the tables join here as large ones do."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        estimate = published.colocated_route_estimate(spark, sf001)
+        plan = estimate._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert_same_rows(estimate, sf001, routes.ESTIMATED_ROUTES_SQL)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    depth = lambda line: re.search(r"[A-Za-z]", line).start()
+    join = next(i for i, line in enumerate(plan) if re.search(r"SortMergeJoin \[season#\d+, week", line))
+    inputs = list(takewhile(lambda line: depth(line) > depth(plan[join]), plan[join + 1 :]))
+    assert sum("FileScan" in line for line in inputs) == 2 and not any("Exchange" in line for line in inputs)

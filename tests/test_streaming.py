@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridspark.operators import curation, landing, routes
 from gridspark.plans import catalog, jobs, merged
+from gridspark.settings import ROUTE_TABLE_COMMENT
 from gridspark.sources.landed import load
 from gridspark.streaming import streams
 from oracle import assert_same_rows
@@ -90,3 +91,37 @@ def test_fifty_files_of_one_season(spark, odd, folder, monkeypatch):
     assert sorted(map(tuple, found.select(*key).collect())) == sorted(map(tuple, expected.select(*key).collect()))
     held = merged.parts(spark, ns, "weekly_stats_latest")
     assert max(p.batch for p in held) == 49 and len(held) <= 50 // 8 + 50 % 8
+
+
+@pytest.mark.parametrize("first", ["plays", "game_snaps", "weekly_player_stats"])
+def test_route_table_stream_in_any_order(spark, odd, folder, first):
+    """Feeds land in halves, one feed ahead of the others; the streams stop and restart in between."""
+    ns = catalog.fresh_namespace(spark, "t_stream")
+    load(spark, odd, "player_registry").write.parquet(f"{folder}/player_registry.parquet")
+    feeds = ["plays", "game_snaps", "weekly_player_stats"]
+    for feed in feeds:
+        _land(spark, odd, feed, folder, 0, 2)
+    streams.route_efficiency_stream(spark, folder, ns, min_routes=1)
+    _land(spark, odd, first, folder, 1, 2)
+    streams.route_efficiency_stream(spark, folder, ns, min_routes=1)
+    for feed in feeds:
+        if feed != first:
+            _land(spark, odd, feed, folder, 1, 2)
+    found = streams.route_efficiency_stream(spark, folder, ns, min_routes=1)
+    assert catalog.table_comment(spark, ns, "yprr_proxy") == ROUTE_TABLE_COMMENT
+    assert assert_same_rows(found, odd, routes._route_efficiency_sql(1))
+
+
+def test_a_late_game_adds_its_own_rows_only(spark, odd, folder):
+    ns, plays = catalog.fresh_namespace(spark, "t_stream"), load(spark, odd, "plays").where("season = 2024")
+    game = plays.where(routes.is_dropback()).first().game_id
+    late, land = F.col("game_id") == game, lambda df: df.coalesce(1).write.mode("append").parquet(f"{folder}/plays.parquet")
+    land(plays.where(~late))
+    streams.team_dropbacks_stream(spark, folder, ns)
+    before = set(merged.parts(spark, ns, "team_dropbacks"))
+    land(plays.where(late))
+    streams.team_dropbacks_stream(spark, folder, ns)
+    (added,) = set(merged.parts(spark, ns, "team_dropbacks")) - before
+    assert before < set(merged.parts(spark, ns, "team_dropbacks"))
+    stored = spark.table(f"{ns}.team_dropbacks{merged.CHANGES}").where(F.col("batch") == added.batch)
+    assert {r.game_id for r in stored.collect()} == {game}
