@@ -10,8 +10,9 @@ with their distance, and the vote is calibrated to a probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ BLOCK = 512
 #: A term that more than one example in so many has is kept as a whole column.
 COMMON = 16
 NEIGHBOURS = 15
+#: Texts whose common terms are compared with all examples in one matrix product.
+TOGETHER = 50
 
 _NOT_IN_WORDS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -63,10 +66,18 @@ class BlockMaxIndex:
         sizes = last - first
         return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` rows with the highest cosine above zero, and their cosines; of equal ones, the first rows."""
-        column = self.column[terms]
-        cosines = weights[column >= 0] @ self.columns[column[column >= 0]]
+    def nearest_of_each(self, vectors: Iterable[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each (terms, weights): the `k` rows with the highest cosine above zero, and their cosines; of equal ones, the first rows."""
+        for some in batched(vectors, TOGETHER):
+            shared = np.zeros((len(some), len(self.columns)))
+            for own, (terms, weights) in zip(shared, some):
+                column = self.column[terms]
+                own[column[column >= 0]] = weights[column >= 0]
+            for (terms, weights), cosines in zip(some, shared @ self.columns):
+                yield self._nearest(terms, weights, cosines, k)
+
+    def _nearest(self, terms: np.ndarray, weights: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """`cosines` has what the common terms add to them."""
         first, last = self.term_at[terms], self.term_at[terms + 1]
         lists, weight = self._ranges(first, last), np.repeat(weights, last - first)
         bound = np.bincount(self.block[lists], self.top[lists] * weight, self.n_blocks)
@@ -215,8 +226,7 @@ def fit_toxicity(
     index = BlockMaxIndex(rows, *flat, len(examples), len(terms))
     model = ToxicityModel(number, worth, [e[0] for e in examples], labelled, index, np.array([-np.inf]), np.array([0.5]))
     votes = []
-    for i, (own, weights) in enumerate(vectors):
-        near, cosines = index.nearest(own, weights, NEIGHBOURS + 1)
+    for i, (near, cosines) in enumerate(index.nearest_of_each(vectors, NEIGHBOURS + 1)):
         votes.append(model.vote(near[near != i], cosines[near != i]))
     if votes:
         model.steps, model.rates = monotone_rates(np.array(votes), labelled)
@@ -234,8 +244,7 @@ def toxicity(text: Column, model: ToxicityModel, evidence: int = 3) -> Column:
     @F.arrow_udf(f"struct<score: double, evidence: array<struct<id: {from_arrow_type(id_type).simpleString()}, cosine: double, toxic: int>>>")
     def score(texts: pa.Array) -> pa.Array:
         scores, near, ends = [], [], [0]
-        for text in texts:
-            found, cosines = model.index.nearest(*model.vector(text.as_py()), NEIGHBOURS)
+        for found, cosines in model.index.nearest_of_each((model.vector(text.as_py()) for text in texts), NEIGHBOURS):
             scores.append(model.calibrated(model.vote(found, cosines)))
             near += [(model.ids[i], c, int(model.labels[i])) for i, c in zip(found[:evidence].tolist(), cosines.tolist())]
             ends.append(len(near))

@@ -18,7 +18,7 @@ def test_nearest_is_exact():
     index = toxicity.BlockMaxIndex(rows, terms, vectors[rows, terms], 700, 40)
     for vector in vectors[:200]:
         own = np.flatnonzero(vector)
-        found, cosines = index.nearest(own, vector[own], 9)
+        ((found, cosines),) = index.nearest_of_each([(own, vector[own])], 9)
         wanted = np.sort(vectors @ vector)[::-1][:9]
         assert np.allclose(cosines, wanted[wanted > 0])
         assert np.allclose(vectors[found] @ vector, cosines)
@@ -32,7 +32,7 @@ def test_nearest_is_exact_for_rare_terms():
     index = toxicity.BlockMaxIndex(rows, terms, vectors[rows, terms], 3000, 300)
     for vector in vectors[:200]:
         own = np.flatnonzero(vector)
-        found, cosines = index.nearest(own, vector[own], 9)
+        ((found, cosines),) = index.nearest_of_each([(own, vector[own])], 9)
         assert np.allclose(cosines, np.sort(vectors @ vector)[::-1][:9])
         assert np.allclose(vectors[found] @ vector, cosines)
 
