@@ -111,4 +111,4 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     )
     return located.join(
         judged, (located["host"] == judged["url_host"]) & (located["path"] == judged["url_path"]), "left"
-    ).select(*located.columns, F.col("won.rule").alias("rule"), F.coalesce("won.verdict", F.lit(default)).alias("verdict"))
+    ).select(*[located[c] for c in located.columns], judged["won"]["rule"].alias("rule"), F.coalesce(judged["won"]["verdict"], F.lit(default)).alias("verdict"))
