@@ -61,6 +61,11 @@ class Folder:
     def exists(self) -> bool:
         return self.storage.exists(self.path) and self.storage.getFileStatus(self.path).isDirectory()
 
+    def written(self, start: str) -> str | None:
+        """A folder in this one whose name begins with `start` and to which a write was completed."""
+        done = self.storage.globStatus(self.path.suffix(f"/{start}*/_SUCCESS"))
+        return done[0].getPath().getParent().toString() if done else None
+
     def delete(self) -> None:
         """For folders that this run made itself only."""
         self.storage.delete(self.path, True)
