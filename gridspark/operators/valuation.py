@@ -12,8 +12,10 @@ bounded; the tail is priced by a column literal.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,19 +113,18 @@ def value_over_replacement(resolved: DataFrame, settings: LeagueSettings = DEFAU
     pos_rank numbers rows within position in that same order.
     """
     settings.validate()
-    valued = with_dyn_val(resolved, settings)
+    scored = _over_replacement(with_dyn_val(resolved, settings), settings).select(*resolved.columns, "dyn_val", "vor", "vor_adj")
+    order = [("vor_adj", False), ("dyn_val", False), ("proj_pts", False), ("sleeper_id", True)]
+    return global_row_number(scored, order, "rank", group_col="position", group_rank_col="pos_rank")
+
+
+def _over_replacement(valued: DataFrame, settings: LeagueSettings) -> DataFrame:
+    """`valued` with vor, its dyn_val over the position's replacement level, and vor_adj."""
     levels = replacement_levels(valued, settings).select("position", "level")
     vor = F.greatest(F.col("dyn_val") - F.col("level"), F.lit(0.0))
     vor_adj = F.when(F.col("position") == "QB", F.col("vor") * F.lit(float(settings.qb_premium))).otherwise(F.col("vor"))
     # levels has one row per configured position: a bounded broadcast.
-    scored = (
-        valued.join(F.broadcast(levels), "position", "left")
-        .withColumn("vor", vor)
-        .withColumn("vor_adj", vor_adj)
-        .select(*resolved.columns, "dyn_val", "vor", "vor_adj")
-    )
-    order = [("vor_adj", False), ("dyn_val", False), ("proj_pts", False), ("sleeper_id", True)]
-    return global_row_number(scored, order, "rank", group_col="position", group_rank_col="pos_rank")
+    return valued.join(F.broadcast(levels), "position", "left").withColumn("vor", vor).withColumn("vor_adj", vor_adj)
 
 
 def auction_pricing(ranked: DataFrame, settings: LeagueSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -237,6 +238,25 @@ def projection_accuracy(
     )
 
 
+def auction_backtest(priced: DataFrame, weekly: DataFrame, season: int, settings: LeagueSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The prices of a past season's board beside those that the points then scored would have earned.
+
+    Hindsight prices follow the same rules with actual points in place of
+    age-adjusted projections; players without a line scored nothing. A positive
+    profit marks players who were cheap.
+    """
+    scored = F.round(F.coalesce(F.nanvl("actual_pts", F.lit(0.0)), F.lit(0.0)), 2)
+    actual = projection_accuracy(priced, weekly, season, settings).select("sleeper_id", "position", scored.alias("dyn_val"))
+    order = [("vor_adj", False), ("dyn_val", False), ("sleeper_id", True)]
+    hindsight = auction_pricing(global_row_number(_over_replacement(actual, settings), order, "rank"), settings)
+    return priced.join(
+        hindsight.select("sleeper_id", F.col("dyn_val").alias("actual_pts"), F.col("auction_value").alias("hindsight_value")), "sleeper_id"
+    ).select(
+        "sleeper_id", "gsis_id", "position", "actual_pts", "auction_value", "hindsight_value",
+        (F.col("hindsight_value") - F.col("auction_value")).alias("profit"),
+    )
+
+
 def draft_board(board: DataFrame, opportunity: DataFrame, production: DataFrame, routes: DataFrame, min_routes: int = MIN_ROUTES) -> DataFrame:
     """The auction board with each player's figures of one season beside the price.
 
@@ -262,15 +282,11 @@ def draft_board(board: DataFrame, opportunity: DataFrame, production: DataFrame,
     )
 
 
-def age_curve_from_history(weekly: DataFrame, registry: DataFrame, settings: LeagueSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """How league points per game change from one season to the next, per position and age band.
+def scored_seasons(weekly: DataFrame, registry: DataFrame, settings: LeagueSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Mean league points per week and number of weeks of each skill player and regular season, with position and birth date.
 
-    Each player with regular-season lines in two successive seasons is a pair,
-    banded by completed years on 1 September of the later one. `change` is the
-    pairs' summed points per game of the later season over those of the
-    earlier: above 1, players of that age still improve. Corrected lines count
-    in their latest version. Players whose position or birth date is unknown
-    or contradictory are left out.
+    Corrected lines count in their latest version. Players whose position or
+    birth date is unknown or contradictory are left out.
     """
     people = registry.where(F.col("gsis_id").isNotNull()).groupBy(F.col("gsis_id").alias("player_id")).agg(
         F.min("position").alias("position"), F.max("position").alias("__position"),
@@ -284,7 +300,19 @@ def age_curve_from_history(weekly: DataFrame, registry: DataFrame, settings: Lea
         lines.select("player_id", "season", "week", "ingested_at", "fantasy_points", "receptions").join(people, "player_id")
         .groupBy(*player, "season", "week").agg(F.max(F.struct("ingested_at", score.alias("score")))["score"].alias("score"))
     )
-    seasons = weeks.groupBy(*player, "season").agg(F.avg("score").alias("later"))
+    return weeks.groupBy(*player, "season").agg(F.avg("score").alias("mean"), F.count(F.lit(1)).alias("games"))
+
+
+def age_curve_from_history(weekly: DataFrame, registry: DataFrame, settings: LeagueSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """How league points per game change from one season to the next, per position and age band.
+
+    Each player with regular-season lines in two successive seasons is a pair,
+    banded by completed years on 1 September of the later one. `change` is the
+    pairs' summed points per game of the later season over those of the
+    earlier: above 1, players of that age still improve. See `scored_seasons`
+    for which lines and players count.
+    """
+    seasons = scored_seasons(weekly, registry, settings).withColumnRenamed("mean", "later")
     career = Window.partitionBy("player_id").orderBy("season")
     pairs = seasons.select("*", F.lag("later").over(career).alias("earlier"), F.lag("season").over(career).alias("before")).where(
         F.col("season") == F.col("before") + 1
@@ -320,3 +348,60 @@ SELECT position, CAST(CASE WHEN age <= 23 THEN 23 WHEN age <= 26 THEN 26 WHEN ag
   CASE WHEN sum(earlier) > 0 THEN sum(later) / sum(earlier) END AS change
 FROM pairs WHERE age <= 99 GROUP BY ALL
 """
+
+
+#: Weeks after which a player's own scoring tells as much as that of the position.
+SETTLED_WEEKS = 8.0
+
+
+def season_points_forecast(
+    weekly: DataFrame, registry: DataFrame, seasons: Sequence[int], settings: LeagueSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """League points per week that each player of one season is expected to score in the next.
+
+    A linear model for each position and forecast season weighs the last
+    season, the whole career and the age; both means count the more, the more
+    weeks they rest on. It learns from every pair of successive seasons before
+    the forecast one. Spark adds up the normal equations; what is solved here
+    is one small system for each position and season.
+    """
+    career = Window.partitionBy("player_id").orderBy("season")
+    weeks, scored = F.sum("games").over(career), F.sum(F.col("mean") * F.col("games")).over(career)
+    own = lambda mean, n: mean * n / (n + SETTLED_WEEKS)
+    age = (F.col("season") - F.year("born") - 26) / 10.0
+    inputs = F.array(
+        F.lit(1.0), F.col("games") / (F.col("games") + SETTLED_WEEKS), own(F.col("mean"), F.col("games")), weeks / (weeks + SETTLED_WEEKS),
+        own(scored / weeks, weeks), age, age * age,
+    )
+    known = scored_seasons(weekly, registry, settings).select(
+        "*", inputs.alias("x"), F.lead("season").over(career).alias("next"), F.lead("mean").over(career).alias("y"), F.lead("games").over(career).alias("w")
+    )
+    forecast = F.explode(F.array(*map(F.lit, seasons))).alias("forecast_season")
+    size = 7
+    products = [F.sum(F.col("w") * F.col("x")[i] * F.col("x")[j]).alias(f"x{i}{j}") for i in range(size) for j in range(i, size)]
+    sums = (
+        known.where(F.col("next") == F.col("season") + 1).select("position", "next", "x", "y", "w", forecast)
+        .where(F.col("next") < F.col("forecast_season")).groupBy("position", "forecast_season")
+        .agg(*products, *[F.sum(F.col("w") * F.col("x")[i] * F.col("y")).alias(f"y{i}") for i in range(size)])
+    )
+    models = []
+    for row in sums.collect():  # one row for each position and forecast season
+        matrix = np.array([[row[f"x{min(i, j)}{max(i, j)}"] for j in range(size)] for i in range(size)])
+        weights = np.linalg.solve(matrix + np.eye(size), np.array([row[f"y{i}"] for i in range(size)]))
+        models.append((row["position"], row["forecast_season"], weights.tolist()))
+    fitted = weekly.sparkSession.createDataFrame(models, "position string, forecast_season int, weights array<double>")
+    expected = F.aggregate(F.zip_with("x", "weights", lambda x, w: x * w), F.lit(0.0), lambda total, part: total + part)
+    return (
+        known.select("player_id", "position", "season", "games", "mean", "x", forecast).where(F.col("season") == F.col("forecast_season") - 1)
+        .join(F.broadcast(fitted), ["position", "forecast_season"], "left")
+        # Without any earlier pair of seasons, the last mean is all there is to go by.
+        .select(F.col("forecast_season").alias("season"), "player_id", "position", "games", F.col("mean").alias("last_avg"),
+                F.coalesce(expected, "mean").alias("forecast"))
+    )
+
+
+def forecast_error(forecast: DataFrame, weekly: DataFrame, registry: DataFrame, season: int) -> DataFrame:
+    """One row: the mean absolute error of a season's forecast and of simply expecting the last mean again."""
+    reached = scored_seasons(weekly, registry).where(F.col("season") == season).select("player_id", F.col("mean").alias("reached"))
+    off = lambda name: F.avg(F.abs(F.col(name) - F.col("reached"))).alias(name)
+    return forecast.where(F.col("season") == season).join(reached, "player_id").agg(off("forecast"), off("last_avg"))

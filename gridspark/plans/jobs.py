@@ -329,3 +329,15 @@ def draft_board(spark: SparkSession, base_dir: str, season: int = PROJECTION_SEA
 def age_curve_from_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change of scoring per game from one season to the next, by position and age band."""
     return valuation.age_curve_from_history(load(spark, base_dir, "weekly_player_stats"), load(spark, base_dir, "player_registry"))
+
+
+def auction_backtest(spark: SparkSession, base_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
+    """Last season's auction prices against those that the points then scored would have earned."""
+    return valuation.auction_backtest(Staging(spark).write(_priced(spark, base_dir, season)), load(spark, base_dir, "weekly_player_stats"), season)
+
+
+def season_points_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points per week expected of each player in the current and the coming season, from the seasons before each."""
+    return valuation.season_points_forecast(
+        load(spark, base_dir, "weekly_player_stats"), load(spark, base_dir, "player_registry"), [CURRENT_SEASON, PROJECTION_SEASON]
+    )

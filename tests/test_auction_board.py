@@ -81,3 +81,17 @@ def test_every_query_follows_new_projections(spark, league):
     assert [q(spark, folder).count() for q in queries] == [4] * 4
     land("season_projections", [p | STATS for p in PROJECTED[:2]])
     assert [q(spark, folder).count() for q in queries] == [2] * 4
+
+
+def test_backtest_prices_last_season_twice(spark, sf001):
+    rows = {r.sleeper_id: r for r in jobs.auction_backtest(spark, sf001).collect()}
+    accuracy = {r.sleeper_id: r.actual_pts for r in jobs.projection_accuracy(spark, sf001).collect()}
+    priced = {r.sleeper_id: r.auction_value for r in jobs.auction_pricing(spark, sf001, 2025).collect()}
+    assert rows.keys() == accuracy.keys() and len(rows) <= 300
+    assert sum(r.profit for r in rows.values()) == 0
+    assert {k: r.auction_value for k, r in rows.items()} == priced
+    assert all(r.actual_pts == pytest.approx(accuracy[k] or 0, abs=0.006) for k, r in rows.items())
+    # More points at a position never cost less.
+    for position in ("QB", "RB", "WR", "TE"):
+        by_points = sorted((r.actual_pts, r.hindsight_value) for r in rows.values() if r.position == position)
+        assert all(a[1] <= b[1] + 1 or a[0] == b[0] for a, b in zip(by_points, by_points[1:-1]))

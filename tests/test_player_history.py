@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, datetime
 
 import pytest
@@ -82,3 +83,28 @@ def test_replacing_a_season_leaves_the_others_alone(spark, sf001):
     held = catalog.fresh_table(spark, ns, "snaps")
     assert held.columns == snaps.columns and held.where("season = 2022").isEmpty()
     assert held.where("season = 2020").count() == snaps.where("season = 2020 AND week = 1").count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "sf0.01"])
+def test_forecast_beats_the_last_mean(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    weekly, registry = load(spark, base, "weekly_player_stats"), load(spark, base, "player_registry")
+    error = valuation.forecast_error(jobs.season_points_forecast(spark, base), weekly, registry, 2025).first()
+    assert error.forecast <= 0.9 * error.last_avg
+
+
+def test_forecast_learns_nothing_from_its_own_season_on(spark, sf001):
+    weekly, registry = load(spark, sf001, "weekly_player_stats"), load(spark, sf001, "player_registry")
+    forecast = lambda lines: {r.player_id: tuple(r) for r in valuation.season_points_forecast(lines, registry, [2024]).collect()}
+    later = F.when(F.col("season") >= 2024, 1000.0).otherwise(F.col("fantasy_points"))
+    known = forecast(weekly)
+    assert known and all(math.isfinite(r[-1]) for r in known.values())
+    for changed in (weekly.where("season < 2024"), weekly.withColumn("fantasy_points", later), weekly.union(weekly)):
+        found = forecast(changed)
+        assert found.keys() == known.keys() and all(found[k] == pytest.approx(known[k]) for k in known)
+
+
+def test_forecast_without_earlier_seasons(spark, sf001):
+    weekly, registry = load(spark, sf001, "weekly_player_stats").where("season = 2023"), load(spark, sf001, "player_registry")
+    found = valuation.season_points_forecast(weekly, registry, [2024]).collect()
+    assert found and all(r.forecast == r.last_avg for r in found)
