@@ -72,7 +72,10 @@ class QualityModel:
 
     def standardised(self, x: np.ndarray) -> np.ndarray:
         """The features as the model weighs them, and a constant one for its bias."""
-        return np.column_stack(((x - self.mean) / self.scale, np.ones(len(x))))
+        out = np.ones((len(x), FEATURES + 1), np.float32)
+        np.subtract(x, self.mean, out=out[:, :-1], casting="same_kind")
+        np.divide(out[:, :-1], self.scale, out=out[:, :-1], casting="same_kind")
+        return out
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -88,8 +91,9 @@ class Descent:
 
     def step(self, p: np.ndarray, u: np.ndarray) -> None:
         """Learn from good texts `p` and mixed ones `u`, both standardised."""
-        at_p, at_u = sigmoid(p @ self.w), sigmoid(u @ self.w)
-        slope = lambda x, s: s @ x / len(x)
+        w = self.w.astype(np.float32)  # like the texts, or each product would copy them in double precision
+        at_p, at_u = sigmoid((p @ w).astype(float)), sigmoid((u @ w).astype(float))
+        slope = lambda x, s: (s.astype(np.float32) @ x).astype(float) / len(x)
         # As negatives, the mixed texts cost log(1 + e^z); the good ones among them are taken out again.
         excess = -np.log1p(-at_u + 1e-12).mean() + self.prior * np.log1p(-at_p + 1e-12).mean()
         negative = slope(u, at_u) - self.prior * slope(p, at_p)
@@ -102,8 +106,9 @@ class Descent:
 
 def minimise_risk(positive: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 600) -> QualityModel:
     """Fit to texts that are all here."""
-    both = np.concatenate((positive, mixed))
-    start = QualityModel(both.mean(0), both.std(0) + 0.02, np.zeros(FEATURES), 0.0, prior)
+    mean, squares = (sum(part(x) for x in (positive, mixed)) / (len(positive) + len(mixed)) for part in (
+        lambda x: x.sum(0, dtype=float), lambda x: np.einsum("ij,ij->j", x, x, dtype=float, casting="same_kind")))
+    start = QualityModel(mean, np.sqrt(np.maximum(squares - mean**2, 0)) + 0.02, np.zeros(FEATURES), 0.0, prior)
     p, u = start.standardised(positive), start.standardised(mixed)
     descent = Descent(np.zeros(FEATURES + 1), prior, rate=0.02)
     for _ in range(steps):
@@ -123,12 +128,12 @@ def _features_of(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) ->
 
     chosen = docs.join(F.broadcast(ids), docs[id_col] == ids["__id"]).select(packed(F.col(text_col)).alias("x"))
     rows = [np.frombuffer(r["x"], np.float32) for r in chosen.collect()]
-    return np.stack(rows).astype(np.float64) if rows else np.zeros((0, FEATURES))
+    return np.stack(rows) if rows else np.zeros((0, FEATURES), np.float32)
 
 
 def learn_on(docs: DataFrame, text_col: str, model: QualityModel, positive: np.ndarray) -> QualityModel:
     """The model after every text of `docs` has taken part, BATCH at a time."""
-    good, start = model.standardised(positive).astype(np.float32), np.append(model.weights, model.bias)
+    good, start = model.standardised(positive).astype(np.float16), np.append(model.weights, model.bias)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         descent, seen, rng = Descent(start, model.prior, rate=1e-3), 0, np.random.default_rng(0)
@@ -136,7 +141,7 @@ def learn_on(docs: DataFrame, text_col: str, model: QualityModel, positive: np.n
             texts = batch.column(0)
             for first in range(0, len(texts), BATCH):
                 mixed = model.standardised(np.stack([features(t.as_py() or "") for t in texts[first : first + BATCH]]))
-                descent.step(good[rng.integers(0, len(good), BATCH)], mixed)
+                descent.step(good[rng.integers(0, len(good), BATCH)].astype(np.float32), mixed)
                 seen += len(mixed)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES + 2)), pa.array(np.append(descent.w, 1) * seen)], ["at", "value"])
 
