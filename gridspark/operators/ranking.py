@@ -16,9 +16,11 @@ helpers here rank without that:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from gridspark.session import Staging
 
@@ -123,9 +125,12 @@ def in_ordered_files(df: DataFrame, order: Sequence[tuple[str, bool]], apart: st
         return df.repartitionByRange(*by).sortWithinPartitions(*by)
     numbered = global_row_number(df, order, "__place", apart, "__within")
     sizes = numbered.groupBy(F.col(apart).alias("__apart")).agg(F.min("__place").alias("__first"), F.ceil(F.count(F.lit(1)) / rows_per_file).alias("__files"))
-    earlier = Window.partitionBy().orderBy("__first").rowsBetween(Window.unboundedPreceding, -1)  # one row for each value
-    starts = sizes.select("__apart", "__files", F.coalesce(F.sum("__files").over(earlier), F.lit(0)).alias("__start"))
+    found = sizes.orderBy("__first").collect()  # one row for each value
+    ends = list(accumulate((r["__files"] for r in found), initial=0))
+    starts = df.sparkSession.createDataFrame(
+        [(r["__apart"], end) for r, end in zip(found, ends)], StructType([sizes.schema["__apart"], StructField("__start", LongType())])
+    )
     file = F.col("__start") + F.floor((F.col("__within") - 1) / rows_per_file)
-    files = sizes.agg(F.sum("__files")).first()[0] or 1
-    stored = numbered.join(starts, F.col(apart).eqNullSafe(F.col("__apart"))).repartitionById(files, file.cast("int"))
+    placed = numbered.join(F.broadcast(starts), F.col(apart).eqNullSafe(F.col("__apart")))
+    stored = placed.repartitionById(ends[-1] or 1, file.cast("int"))
     return stored.sortWithinPartitions("__place").select(*df.columns)
