@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.operators import curation, identity, landing, routes, seasonal, valuation
+from gridspark.operators import curation, identity, landing, matchups, routes, seasonal, valuation
 from gridspark.session import Staging
 from gridspark.settings import CURRENT_SEASON, DEFAULT_SETTINGS, MIN_ROUTES, PROJECTION_SEASON, ROUTE_SEASONS
 from gridspark.sources import projections
@@ -341,3 +341,8 @@ def season_points_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return valuation.season_points_forecast(
         load(spark, base_dir, "weekly_player_stats"), load(spark, base_dir, "player_registry"), [CURRENT_SEASON, PROJECTION_SEASON]
     )
+
+
+def defense_matchup_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points that each defense allows by position, corrected for the players it faced."""
+    return matchups.defense_matchup_ratings(load(spark, base_dir, "weekly_player_stats"))
