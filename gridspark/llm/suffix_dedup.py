@@ -24,9 +24,11 @@ from gridspark.llm.texts import row_key
 from gridspark.session import Staging
 
 ANCHOR = 128
-#: Bytes of text in one suffix array, and stretches of one anchor beyond which it is spread over several arrays.
+#: Strings of a text that are looked at together. Many short periods divide it, so the pieces of a periodic text are alike.
+PIECE = 55_440
+#: Bytes of text in one suffix array, and bytes of one anchor's stretches beyond which it is spread over several arrays.
 BLOCK_BYTES = 1 << 18
-ANCHOR_STRETCHES = 8000
+ANCHOR_BYTES = 5 << 20
 
 
 def stretches_of(raw: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
@@ -34,10 +36,15 @@ def stretches_of(raw: bytes, length: int) -> Iterator[tuple[int, int, int, int]]
 
     raw[from:to] holds all strings of the run; every string of the text is in
     exactly one run. Occurrences count the anchor's places in the stretch: two
-    or more where a text repeats itself.
+    or more where a text repeats itself. A run ends after PIECE strings at the
+    latest, so that a text of one short period is many small stretches.
     """
-    if len(raw) < length:
-        return
+    for at in range(0, len(raw) - length + 1, PIECE):
+        for anchor, start, stop, times in _stretches_in(raw[at : at + PIECE + length - 1], length):
+            yield anchor, at + start, at + stop, times
+
+
+def _stretches_in(raw: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
     size = min(ANCHOR, length)
     hashes = (np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
     width = 1
@@ -111,15 +118,14 @@ def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _search_blocks(texts: DataFrame, length: int) -> DataFrame:
-    """(digest, first, last, string): runs of repeated strings in stretches, found anchor by anchor.
+    """(anchor, digest, first, last, string): runs of repeated strings in stretches, found anchor by anchor.
 
-    Where an anchor is spread over several arrays, strings that are single in
-    theirs are returned with a digest in `string`, to be compared across arrays;
-    so is one of each repeated string.
+    Where an anchor is spread over several arrays, every string is returned
+    with a digest in `string` too, to be compared across arrays.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group: list[tuple[int, bytes, bool]] = []
+        group: list[tuple[int, int, bytes, bool]] = []
         size, last = 0, None
         for batch in batches:
             for key, digest, raw, spread in zip(
@@ -127,27 +133,33 @@ def _search_blocks(texts: DataFrame, length: int) -> DataFrame:
                 batch.column("digest").to_pylist(), batch.column("bytes").to_pylist(), batch.column("spread").to_pylist(),
             ):
                 if key != last and size >= BLOCK_BYTES:
-                    yield found(group)
+                    yield from found(group)
                     group, size = [], 0
-                group.append((digest, raw, spread))
+                group.append((key[0], digest, raw, spread))
                 size, last = size + len(raw), key
         if group:
-            yield found(group)
+            yield from found(group)
 
-    def found(group: list[tuple[int, bytes, bool]]) -> pa.RecordBatch:
+    def found(group: list[tuple[int, int, bytes, bool]]) -> Iterator[pa.RecordBatch]:
         out = []
-        for (digest, raw, spread), starts in zip(group, repeats_in([raw for _, raw, _ in group], length)):
+        for (anchor, digest, raw, spread), starts in zip(group, repeats_in([raw for *_, raw, _ in group], length)):
             if len(starts):
-                out += [(digest, i, j, None) for i, j in zip(*map(np.ndarray.tolist, _runs(starts)))]
+                out += [(anchor, digest, i, j, None) for i, j in zip(*map(np.ndarray.tolist, _runs(starts)))]
             if spread:
-                out += [(digest, i, i, xxhash.xxh3_128_digest(raw[i : i + length])) for i in range(len(raw) - length + 1)]
-        digests, firsts, lasts, strings = zip(*out) if out else ((), (), (), ())
+                out += [(anchor, digest, i, i, xxhash.xxh3_128_digest(raw[i : i + length])) for i in range(len(raw) - length + 1)]
+            if len(out) >= PIECE:
+                yield rows(out)
+                out = []
+        if out:
+            yield rows(out)
+
+    def rows(out: list[tuple]) -> pa.RecordBatch:
+        *numbers, strings = zip(*out)
         return pa.RecordBatch.from_arrays(
-            [pa.array(digests, pa.int64()), pa.array(firsts, pa.int64()), pa.array(lasts, pa.int64()), pa.array(strings, pa.binary())],
-            ["digest", "first", "last", "string"],
+            [*(pa.array(n, pa.int64()) for n in numbers), pa.array(strings, pa.binary())], ["anchor", "digest", "first", "last", "string"]
         )
 
-    return texts.mapInArrow(search, "digest long, first long, last long, string binary")
+    return texts.mapInArrow(search, "anchor long, digest long, first long, last long, string binary")
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
@@ -165,19 +177,21 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         )
     )
     # Stretches that are all alike repeat from end to end; suffix arrays are for anchors whose surroundings differ.
-    varied = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.max("times").alias("most")).where("kinds > 1 or most > 1")
-    parts = F.ceil(F.col("kinds") / ANCHOR_STRETCHES)
+    varied = distinct.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("kinds"), F.max("times").alias("most"), F.sum(F.col("at.stop") - F.col("at.start")).alias("size")
+    ).where("kinds > 1 or most > 1")
+    parts = F.ceil(F.col("size") / ANCHOR_BYTES)
     wanted = distinct.join(varied, "anchor").select(
         "anchor", "digest", "at.*", F.pmod(F.col("digest"), parts).cast("int").alias("part")
     )
-    spread = varied.where(F.col("kinds") > ANCHOR_STRETCHES).select("anchor", F.lit(True).alias("spread"))
+    spread = varied.where(F.col("size") > ANCHOR_BYTES).select("anchor", F.lit(True).alias("spread"))
     texts = _with_bytes(docs, wanted).join(spread, "anchor", "left").withColumn("spread", F.coalesce("spread", F.lit(False)))
     searched = staging.write(_search_blocks(texts.repartition("anchor", "part").sortWithinPartitions("anchor", "part"), length))
     met = searched.where("string is not null").groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    across = searched.join(met, "string").select("digest", "first", "last")
-    whole = distinct.where("copies > 1").select("digest", F.lit(0).cast("long").alias("first"), (F.col("at.stop") - F.col("at.start") - length).alias("last"))
-    spans = searched.where("string is null").select("digest", "first", "last").unionByName(across).unionByName(whole)
-    return candidates.join(spans, "digest").select("doc", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
+    across = searched.join(met, "string").select("anchor", "digest", "first", "last")
+    whole = distinct.where("copies > 1").select("anchor", "digest", F.lit(0).cast("long").alias("first"), (F.col("at.stop") - F.col("at.start") - length).alias("last"))
+    spans = searched.where("string is null").select("anchor", "digest", "first", "last").unionByName(across).unionByName(whole)
+    return candidates.join(spans, ["anchor", "digest"]).select("doc", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
 
 
 def cut_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

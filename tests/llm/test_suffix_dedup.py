@@ -58,11 +58,23 @@ def test_odd_texts(make_docs, odd_texts):
 
 
 def test_anchor_spread_over_several_arrays(make_docs, odd_texts, monkeypatch):
-    monkeypatch.setattr(suffix_dedup, "ANCHOR_STRETCHES", 3)
+    monkeypatch.setattr(suffix_dedup, "ANCHOR_BYTES", 900)
     monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 500)
     check(make_docs(odd_texts), 200)
 
 
+def test_long_texts_around_one_anchor(make_docs, monkeypatch):
+    """A text of one short period, and rows that share all but a number, each over several pieces and arrays."""
+    monkeypatch.setattr(suffix_dedup, "ANCHOR_BYTES", 100_000)
+    rows = "".join(f"{'row by row ' * 13}{i:06d};" for i in range(900))
+    check(make_docs(["0," * 60_000, rows, "x" + rows[70_000:90_000]]), 400)
+
+
+def test_very_long_periodic_text(make_docs):
+    found = suffix_dedup.cut_repeats(make_docs(["0," * 10_000_000])).head()
+    assert (found["n_removed"], found["n_spans"]) == (20_000_000, 1)
+
+
 def test_corpus(corpus):
     check(corpus, 400)
 
