@@ -22,6 +22,8 @@ from gridspark.operators.components import connected_components
 from gridspark.session import Staging
 
 BITS = 64
+#: Fingerprints that share a masked half beyond which they are also told apart by pieces of the other half.
+BUCKET = 8192
 
 
 def fingerprint_of(text: str, shingle: int) -> int:
@@ -69,7 +71,17 @@ def covering_masks(radius: int) -> list[int]:
         raise ValueError("the radius must be from 0 to 5 bits")
     vectors = [i % (2 ** (radius + 1) - 1) + 1 for i in range(BITS)]
     masks = [sum(((m & v).bit_count() & 1) << i for i, m in enumerate(vectors)) for v in range(1, 2 ** (radius + 1))]
-    return [m - 2**BITS if m >> (BITS - 1) else m for m in masks]
+    return [_signed(m) for m in masks]
+
+
+def _signed(mask: int) -> int:
+    return mask - 2**BITS if mask >> (BITS - 1) else mask
+
+
+def rest_pieces(mask: int, radius: int) -> list[int]:
+    """The bits outside a mask in radius+1 pieces. Fingerprints within `radius` that agree on the mask agree on one of them."""
+    rest = [b for b in range(BITS) if not mask >> b & 1]
+    return [_signed(sum(1 << b for b in rest[i :: radius + 1])) for i in range(radius + 1)]
 
 
 def _links_within(bucket: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -90,13 +102,23 @@ def links(fingerprints: DataFrame, radius: int) -> DataFrame:
     """(src, dst): links that join every two distinct `fingerprint`s within `radius`, directly or over others.
 
     A bucket holds distinct fingerprints only, eight bytes each, and yields
-    fewer links than it has members, never all its pairs.
+    fewer links than it has members, never all its pairs. Large buckets are
+    split: their members meet where a piece of the remaining bits is equal too.
     """
-    masks = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
-                      for i, m in enumerate(covering_masks(radius))])
+    masks = covering_masks(radius)
+    halves = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(masks)])
+    entries = fingerprints.select("fingerprint", F.inline(halves))
+    large = Staging(fingerprints.sparkSession).write(
+        entries.groupBy("mask", "bits").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > BUCKET)
+    )
+    pieces = F.get(F.array(*[F.array(*map(F.lit, rest_pieces(m, radius))) for m in masks]), F.col("mask"))
+    finer = F.transform(pieces, lambda p, i: F.struct(i.alias("piece"), F.col("fingerprint").bitwiseAND(p).alias("rest")))
+    whole = F.array(F.struct(F.lit(0).alias("piece"), F.lit(0).cast("long").alias("rest")))
     buckets = (
-        fingerprints.select("fingerprint", F.inline(masks)).groupBy("mask", "bits")
-        .agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1).select("members")
+        entries.join(large, ["mask", "bits"], "left")
+        .select("fingerprint", "mask", "bits", F.inline(F.when(F.col("size").isNull(), whole).otherwise(finer)))
+        .groupBy("mask", "bits", "piece", "rest").agg(F.collect_list("fingerprint").alias("members"))
+        .where(F.size("members") > 1).select("members")
     )
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

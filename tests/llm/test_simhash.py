@@ -65,8 +65,10 @@ def test_every_close_pair_shares_a_mask(radius):
     assert min((m % 2**64).bit_count() for m in masks) >= 20
 
 
-def test_groups_link_over_others(spark):
-    """Fingerprints in a chain of small steps, a dense ball and far singles."""
+@pytest.mark.parametrize("bucket", [simhash.BUCKET, 2])
+def test_groups_link_over_others(spark, monkeypatch, bucket):
+    """Fingerprints in a chain of small steps, a dense ball and far singles, in whole buckets and in split ones."""
+    monkeypatch.setattr(simhash, "BUCKET", bucket)
     rng = random.Random(7)
     prints = {0, *((1 << i) - 1 for i in range(1, 40, 3))}
     prints |= {0x0F0F << 40 ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64) for _ in range(200)} | {rng.getrandbits(63) for _ in range(50)}
@@ -87,6 +89,12 @@ def test_groups_link_over_others(spark):
     assert {p: top(p) for p in signed} == wanted
 
 
+def test_pieces_cover_the_rest_of_each_mask():
+    for mask in simhash.covering_masks(4):
+        pieces = [p % 2**64 for p in simhash.rest_pieces(mask, 4)]
+        assert len(pieces) == 5 and sum(pieces) == ~mask % 2**64 and min(p.bit_count() for p in pieces) >= 5
+
+
 def test_rows_that_share_an_id_are_judged_by_their_text(make_docs):
     docs = make_docs(["a b c d e"]).union(make_docs(["A b c d e"], first=5)).union(make_docs(["x y z"], first=5))
     docs = docs.union(make_docs(["a b c D e"]).selectExpr("cast(null as long) as doc_id", "text", "lang", "source", "n_chars"))
